@@ -13,11 +13,15 @@ This is the delta form of PageRank with a tolerance:
 
 Ranks are not rescaled unless asked (``normalize``).
 
-Every round's state is written as a Parquet table under the run folder, which
-cuts the lineage and makes the run resumable: started again with the same
-``work_dir``, it continues from the last completed round. The static weighted
-edges are written once, read back hash-partitioned on ``src`` and cached, so
-only the (shrinking) set of senders moves to them each round.
+A vertex's rank is the sum of its deltas over all rounds, so a round only
+touches the vertices that received something: the senders (the vertices of
+the last round whose delta exceeds the tolerance) are joined to the edges and
+the messages summed per destination. Each round's deltas are written as a
+Parquet table under the run folder, which cuts the lineage and makes the run
+resumable: started again with the same ``work_dir``, it continues after the
+last completed round. The weighted edges are written once, then read back
+hash-partitioned on ``src`` and cached, so only the shrinking sender set moves
+each round (adaptive execution broadcasts it once it is measured small).
 """
 
 from __future__ import annotations
@@ -60,13 +64,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _round_path(work_dir: str, k: int) -> str:
-    return f"{work_dir}/state/round={k:05d}"
+    return f"{work_dir}/delta/round={k:05d}"
 
 
-def _last_round(spark: SparkSession, work_dir: str, limit: int) -> int:
-    """Highest round whose state was completely written, or -1."""
+def _last_round(spark: SparkSession, work_dir: str) -> int:
+    """Highest round whose deltas were completely written, or -1."""
     k = -1
-    while k + 1 <= limit + 1 and _exists(spark, f"{_round_path(work_dir, k + 1)}/{_DONE}"):
+    while _exists(spark, f"{_round_path(work_dir, k + 1)}/{_DONE}"):
         k += 1
     return k
 
@@ -103,43 +107,35 @@ def delta_pagerank(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     keep = 1.0 - reset
-    k = _last_round(spark, work_dir, max_rounds)
+    k = _last_round(spark, work_dir)
     if k < 0:
-        start = vertices.select(
-            "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.lit(1).alias("sent")
+        vertices.select("id", F.lit(reset).alias("delta")).write.mode("overwrite").parquet(
+            _round_path(work_dir, 0)
         )
-        start.write.mode("overwrite").parquet(_round_path(work_dir, 0))
         k = 0
     try:
-        while True:
-            state = spark.read.parquet(_round_path(work_dir, k))
-            # ``sent`` marks vertices that received something in round k; the
-            # initial state counts as received so that round 1 always runs.
-            if state.where(F.col("sent") > 0).limit(1).count() == 0:
-                rounds = k - 1
-                break
+        # Round k's deltas are on disk; an empty round k > 0 means nobody sent in it.
+        while k == 0 or spark.read.parquet(_round_path(work_dir, k)).count() > 0:
             if k > max_rounds:
                 raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
-            senders = state.where(F.col("delta") > tol).select(
-                F.col("id").alias("src"), "delta"
+            senders = (
+                spark.read.parquet(_round_path(work_dir, k))
+                .where(F.col("delta") > tol)
+                .select(F.col("id").alias("src"), "delta")
             )
             received = (
                 senders.join(wedges, "src")
                 .groupBy("dst")
-                .agg(F.sum(F.col("delta") * F.col("weight")).alias("_in"))
+                .agg((F.sum(F.col("delta") * F.col("weight")) * keep).alias("delta"))
+                .select(F.col("dst").alias("id"), "delta")
             )
-            got = F.coalesce(F.col("_in") * keep, F.lit(0.0))
-            nxt = state.join(received, state["id"] == received["dst"], "left").select(
-                "id",
-                (F.col("rank") + got).alias("rank"),
-                got.alias("delta"),
-                F.col("_in").isNotNull().cast("int").alias("sent"),
-            )
-            nxt.write.mode("overwrite").parquet(_round_path(work_dir, k + 1))
+            received.write.mode("overwrite").parquet(_round_path(work_dir, k + 1))
             k += 1
     finally:
         wedges.unpersist()
-    ranks = state.select("id", F.col("rank").alias("pagerank"))
+    rounds = k - 1
+    deltas = spark.read.parquet(*[_round_path(work_dir, i) for i in range(k + 1)])
+    ranks = deltas.groupBy("id").agg(F.sum("delta").alias("pagerank"))
     if normalize:
         ranks = normalize_ranks(ranks)
     return PageRankResult(ranks=ranks, rounds=rounds)

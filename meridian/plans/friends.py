@@ -251,3 +251,19 @@ SELECT '(''' || a || ',' || b || ''', [' ||
 FROM m
 """
 )
+
+FRIEND_PAGERANK_SQL = """
+WITH RECURSIVE tok AS (SELECT string_split(line, ' ') AS t FROM friend_lines),
+e AS (SELECT t[1] AS src, t[2] AS dst FROM tok WHERE len(t) >= 2),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS weight FROM e),
+r(id, step, delta) AS (
+  SELECT id, 0, 0.15::DOUBLE FROM v
+  UNION ALL
+  SELECT w.dst, r.step + 1, 0.85::DOUBLE * sum(r.delta * w.weight)
+  FROM r JOIN w ON w.src = r.id
+  WHERE r.delta > 0.01
+  GROUP BY w.dst, r.step
+)
+SELECT id, sum(delta) AS pagerank FROM r GROUP BY id
+"""
