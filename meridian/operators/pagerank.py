@@ -29,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.session import fresh_dir
@@ -113,11 +113,22 @@ def delta_pagerank(
             _round_path(work_dir, 0)
         )
         k = 0
+    # Row and sender counts of each round come from metrics observed while the
+    # round is written, so checking for convergence costs no extra job.
+    if k == 0:
+        rows, senders_left = 1, int(reset > tol)
+    else:
+        last = spark.read.parquet(_round_path(work_dir, k))
+        stats = last.agg(F.count(F.lit(1)), F.count(F.when(F.col("delta") > tol, 1))).first()
+        rows, senders_left = stats[0], stats[1]
     try:
-        # Round k's deltas are on disk; an empty round k > 0 means nobody sent in it.
-        while k == 0 or spark.read.parquet(_round_path(work_dir, k)).count() > 0:
-            if k > max_rounds:
-                raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+        while True:
+            if k > 0 and rows == 0:
+                rounds = k - 1  # round k sent nothing
+                break
+            if senders_left == 0:
+                rounds = k  # round k sent, but nobody is left to send
+                break
             senders = (
                 spark.read.parquet(_round_path(work_dir, k))
                 .where(F.col("delta") > tol)
@@ -129,11 +140,19 @@ def delta_pagerank(
                 .agg((F.sum(F.col("delta") * F.col("weight")) * keep).alias("delta"))
                 .select(F.col("dst").alias("id"), "delta")
             )
+            seen = Observation(f"round{k + 1}")
+            received = received.observe(
+                seen,
+                F.count(F.lit(1)).alias("rows"),
+                F.count(F.when(F.col("delta") > tol, 1)).alias("senders"),
+            )
             received.write.mode("overwrite").parquet(_round_path(work_dir, k + 1))
+            rows, senders_left = seen.get["rows"], seen.get["senders"]
             k += 1
+            if rows > 0 and k > max_rounds:
+                raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     finally:
         wedges.unpersist()
-    rounds = k - 1
     deltas = spark.read.parquet(*[_round_path(work_dir, i) for i in range(k + 1)])
     ranks = deltas.groupBy("id").agg(F.sum("delta").alias("pagerank"))
     if normalize:
