@@ -1,6 +1,6 @@
 """Column expressions shared by batch and streaming jobs (all JVM-side)."""
 
-from meridian.functions.numbers import lenient_int
+from meridian.functions.numbers import lenient_int, strict_int
 from meridian.functions.text import (
     json_text,
     keyword_pattern,
@@ -21,5 +21,6 @@ __all__ = [
     "mentions_keyword",
     "parse_payload",
     "split_keep_empty",
+    "strict_int",
     "token",
 ]

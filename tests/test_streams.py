@@ -90,3 +90,29 @@ def test_dedup_keeps_earliest(spark):
 def test_trigger_defaults_to_ten_seconds():
     assert jobs.DEFAULT_TRIGGER == "10 seconds"
     assert os.path.basename(FOLDER) == "sf0.001"
+
+
+def test_batch_preview_keeps_top_rows(spark):
+    from meridian.operators.words import words
+
+    run = fresh_dir(spark, "preview")
+    longest = words(texts(streams.message_stream(spark, FOLDER))).withColumn("n", F.length("word"))
+    jobs.start_batch_preview(
+        longest, f"{run}/out", f"{run}/ckpt", n=10, order=("n", "word"), available_now=True
+    ).awaitTermination()
+    order = [F.desc("n"), F.asc("word")]
+    got = [(r.word, r.n) for r in spark.read.parquet(f"{run}/out").orderBy(*order).collect()]
+    batch = words(texts(messages.messages(spark, FOLDER))).withColumn("n", F.length("word"))
+    assert got == [(r.word, r.n) for r in batch.orderBy(*order).limit(10).collect()]
+
+
+def test_parse_edge_lines_can_fail(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from meridian.sources.edges import parse_edge_lines
+
+    lines = spark.createDataFrame([(0, "1 2"), (1, "3")], "line_id long, line string")
+    edges, _ = parse_edge_lines(lines, on_error="fail")
+    with pytest.raises(PySparkException):
+        edges.collect()

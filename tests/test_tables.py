@@ -95,3 +95,16 @@ def test_csv_file_drop_malformed_is_stable(spark, tmp_path):
     assert dropped.count() == 1
     assert dropped.select("a").count() == 1
     assert [tuple(r) for r in dropped.collect()] == [("1", "2", "3")]
+
+
+def test_strict_int_fails_on_bad_text(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from meridian.functions.numbers import strict_int
+
+    ok = spark.createDataFrame([("12",), (None,), ("-3",)], "t string")
+    assert [r.v for r in ok.select(strict_int("t").alias("v")).collect()] == [12, None, -3]
+    bad = spark.createDataFrame([("12",), ("x",)], "t string")
+    with pytest.raises(PySparkException):
+        bad.select(strict_int("t")).collect()
