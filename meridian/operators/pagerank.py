@@ -84,6 +84,7 @@ def delta_pagerank(
     max_rounds: int = 1000,
     normalize: bool = False,
     work_dir: str | None = None,
+    rows_per_partition: int = 1_000_000,
 ) -> PageRankResult:
     """Run PageRank to convergence.
 
@@ -92,7 +93,6 @@ def delta_pagerank(
     when more than ``max_rounds`` rounds would send messages.
     """
     work_dir = work_dir or fresh_dir(spark, "pagerank")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges_path = f"{work_dir}/edges"
     if not _exists(spark, f"{edges_path}/{_DONE}"):
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
@@ -101,11 +101,11 @@ def delta_pagerank(
             "src", "dst", (F.col("_n") / F.col("_out")).alias("weight")
         )
         weighted.write.mode("overwrite").parquet(edges_path)
-    wedges = (
-        spark.read.parquet(edges_path)
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    wedges = spark.read.parquet(edges_path)
+    # About a million edges per partition, at most the session's shuffle width.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(width, -(-wedges.count() // rows_per_partition)))
+    wedges = wedges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     keep = 1.0 - reset
     k = _last_round(spark, work_dir)
     if k < 0:
