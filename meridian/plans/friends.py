@@ -138,10 +138,12 @@ def friend_edges_clean(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_table(spark, f"{out}/edges")
 
 
-def approx_friend_user_count(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_friend_user_count(spark: SparkSession, tables_dir: str, rsd: float = 0.0075) -> DataFrame:
     """One row ``users``: HyperLogLog++ estimate of the distinct ids.
 
-    With ``rsd=0.005`` a 2% error is four standard errors away.
+    ``rsd=0.0075`` gives 2^15 registers, a standard error of about 0.6%, so a
+    2% error is more than three standard errors away; the state stays a few
+    tens of kilobytes however many ids there are.
     """
     ids = friend_edges(spark, tables_dir).select(F.explode(F.array("src", "dst")).alias("id"))
     return ids.agg(F.approx_count_distinct("id", rsd).alias("users"))
