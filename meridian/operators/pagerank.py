@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meridian.session import fresh_dir
 
@@ -101,7 +102,13 @@ def delta_pagerank(
             "src", "dst", (F.col("_n") / F.col("_out")).alias("weight")
         )
         weighted.write.mode("overwrite").parquet(edges_path)
-    wedges = spark.read.parquet(edges_path)
+    id_type = vertices.schema["id"].dataType
+    delta_schema = StructType([StructField("id", id_type), StructField("delta", DoubleType())])
+    edge_schema = StructType(
+        [StructField("src", id_type), StructField("dst", id_type), StructField("weight", DoubleType())]
+    )
+    # Known schemas spare every read a footer scan.
+    wedges = spark.read.schema(edge_schema).parquet(edges_path)
     # About a million edges per partition, at most the session's shuffle width.
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(width, -(-wedges.count() // rows_per_partition)))
@@ -118,7 +125,7 @@ def delta_pagerank(
     if k == 0:
         rows, senders_left = 1, int(reset > tol)
     else:
-        last = spark.read.parquet(_round_path(work_dir, k))
+        last = spark.read.schema(delta_schema).parquet(_round_path(work_dir, k))
         stats = last.agg(F.count(F.lit(1)), F.count(F.when(F.col("delta") > tol, 1))).first()
         rows, senders_left = stats[0], stats[1]
     try:
@@ -130,7 +137,7 @@ def delta_pagerank(
                 rounds = k  # round k sent, but nobody is left to send
                 break
             senders = (
-                spark.read.parquet(_round_path(work_dir, k))
+                spark.read.schema(delta_schema).parquet(_round_path(work_dir, k))
                 .where(F.col("delta") > tol)
                 .select(F.col("id").alias("src"), "delta")
             )
@@ -153,7 +160,8 @@ def delta_pagerank(
                 raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     finally:
         wedges.unpersist()
-    deltas = spark.read.parquet(*[_round_path(work_dir, i) for i in range(k + 1)])
+    paths = [_round_path(work_dir, i) for i in range(k + 1)]
+    deltas = spark.read.schema(delta_schema).parquet(*paths)
     ranks = deltas.groupBy("id").agg(F.sum("delta").alias("pagerank"))
     if normalize:
         ranks = normalize_ranks(ranks)
