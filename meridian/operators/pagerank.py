@@ -20,8 +20,11 @@ the messages summed per destination. Each round's deltas are written as a
 Parquet table under the run folder, which cuts the lineage and makes the run
 resumable: started again with the same ``work_dir``, it continues after the
 last completed round. The weighted edges are written once, then read back
-hash-partitioned on ``src`` and cached, so only the shrinking sender set moves
-each round (adaptive execution broadcasts it once it is measured small).
+hash-partitioned on ``(src, salt)`` and cached, so only the shrinking sender
+set moves each round. ``salt`` is 0 except for sources holding more than half
+a partition's share of the edges: their edges are spread over several
+buckets by destination and their message is replicated once per bucket, so a
+source with a third of all edges still splits evenly across tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from meridian.session import fresh_dir
 
@@ -97,22 +100,46 @@ def delta_pagerank(
     edges_path = f"{work_dir}/edges"
     if not _exists(spark, f"{edges_path}/{_DONE}"):
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
-        out = pairs.groupBy("src").agg(F.sum("_n").alias("_out"))
+        out = pairs.groupBy("src").agg(
+            F.sum("_n").alias("_out"), F.count(F.lit(1)).alias("fanout")
+        )
         weighted = pairs.join(out, "src").select(
-            "src", "dst", (F.col("_n") / F.col("_out")).alias("weight")
+            "src", "dst", (F.col("_n") / F.col("_out")).alias("weight"), "fanout"
         )
         weighted.write.mode("overwrite").parquet(edges_path)
     id_type = vertices.schema["id"].dataType
     delta_schema = StructType([StructField("id", id_type), StructField("delta", DoubleType())])
     edge_schema = StructType(
-        [StructField("src", id_type), StructField("dst", id_type), StructField("weight", DoubleType())]
+        [
+            StructField("src", id_type),
+            StructField("dst", id_type),
+            StructField("weight", DoubleType()),
+            StructField("fanout", LongType()),
+        ]
     )
     # Known schemas spare every read a footer scan.
     wedges = spark.read.schema(edge_schema).parquet(edges_path)
     # About a million edges per partition, at most the session's shuffle width.
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(width, -(-wedges.count() // rows_per_partition)))
-    wedges = wedges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    n_edges = wedges.count()
+    parts = max(1, min(width, -(-n_edges // rows_per_partition)))
+    # A source with more than half a partition's share of edges is spread over
+    # several buckets, so no source fills one task by itself. Hot sources
+    # number at most twice the partition count, which bounds the broadcast.
+    share = max(1, -(-n_edges // (2 * parts)))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(share))).cast("int")
+    hot = (
+        wedges.where(F.col("fanout") > share)
+        .select("src", buckets.alias("buckets"))
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    wedges = (
+        wedges.withColumn("salt", F.pmod(F.xxhash64("dst"), buckets.cast("long")).cast("int"))
+        .drop("fanout")
+        .repartition(parts, "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     keep = 1.0 - reset
     k = _last_round(spark, work_dir)
     if k < 0:
@@ -140,9 +167,15 @@ def delta_pagerank(
                 spark.read.schema(delta_schema).parquet(_round_path(work_dir, k))
                 .where(F.col("delta") > tol)
                 .select(F.col("id").alias("src"), "delta")
+                .join(F.broadcast(hot), "src", "left")
+                .select(
+                    "src",
+                    "delta",
+                    F.explode(F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("salt"),
+                )
             )
             received = (
-                senders.join(wedges, "src")
+                senders.join(wedges, ["src", "salt"])
                 .groupBy("dst")
                 .agg((F.sum(F.col("delta") * F.col("weight")) * keep).alias("delta"))
                 .select(F.col("dst").alias("id"), "delta")
@@ -160,6 +193,7 @@ def delta_pagerank(
                 raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     finally:
         wedges.unpersist()
+        hot.unpersist()
     paths = [_round_path(work_dir, i) for i in range(k + 1)]
     deltas = spark.read.schema(delta_schema).parquet(*paths)
     ranks = deltas.groupBy("id").agg(F.sum("delta").alias("pagerank"))

@@ -58,3 +58,15 @@ def test_edge_weights_sum_to_one_per_source(spark):
     edges = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 3), (3, 3)], "src long, dst long")
     sums = edge_weights(edges).groupBy("src").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-12 for r in sums)
+
+
+def test_hot_source_is_split_and_ranks_unchanged(spark):
+    # One source links to most vertices; a small partition size makes it hot.
+    links = [(0, i) for i in range(1, 60)] + [(i, 0) for i in range(1, 60, 7)] + [(5, 6), (6, 7)]
+    vertices, edges = graph(spark, links)
+    small = delta_pagerank(spark, vertices, edges, rows_per_partition=10)
+    plain = delta_pagerank(spark, vertices, edges)
+    assert small.rounds == plain.rounds
+    a = {r.id: round(r.pagerank, 12) for r in small.ranks.collect()}
+    b = {r.id: round(r.pagerank, 12) for r in plain.ranks.collect()}
+    assert a == b
