@@ -88,6 +88,11 @@ def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.mutual_friend_counts(friend_edges(spark, tables_dir))
 
 
+def friend_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(a, b, common, jaccard)``: neighbourhood overlap of every linked pair."""
+    return graph.pair_jaccard(friend_edges(spark, tables_dir))
+
+
 def mutual_friends_as_listed(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -197,6 +202,15 @@ FROM u JOIN n n1 ON n1.x = u.a JOIN n n2 ON n2.x = u.b AND n2.y = n1.y
 GROUP BY u.a, u.b
 """
 
+FRIEND_JACCARD_SQL = _UNDIRECTED_SQL + """,
+deg AS (SELECT x AS v, count(*) AS d FROM n GROUP BY x),
+c AS (SELECT u.a, u.b, count(n2.y) AS common
+      FROM u LEFT JOIN n n1 ON n1.x = u.a LEFT JOIN n n2 ON n2.x = u.b AND n2.y = n1.y
+      GROUP BY u.a, u.b)
+SELECT c.a, c.b, c.common, c.common / (da.d + db.d - c.common) AS jaccard
+FROM c JOIN deg da ON da.v = c.a JOIN deg db ON db.v = c.b
+"""
+
 FRIEND_TRIANGLE_COUNT_SQL = _UNDIRECTED_SQL + """
 SELECT count(*) AS triangles
 FROM u u1 JOIN u u2 ON u2.a = u1.b JOIN u u3 ON u3.a = u1.a AND u3.b = u2.b

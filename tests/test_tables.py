@@ -108,3 +108,33 @@ def test_strict_int_fails_on_bad_text(spark):
     bad = spark.createDataFrame([("12",), ("x",)], "t string")
     with pytest.raises(PySparkException):
         bad.select(strict_int("t")).collect()
+
+
+def _lenient_reference(text):
+    """Plain-Python statement of the lenient rule."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0b\f\r]*", text)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def test_lenient_int_matches_plain_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789+-. \txNUL1e"))
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=8)), min_size=1, max_size=60)
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r.v for r in df.select(lenient_int("t").alias("v")).collect()]
+        assert got == [_lenient_reference(v) for v in values]
+
+    check()
