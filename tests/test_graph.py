@@ -153,3 +153,12 @@ def test_adjacency_sorted_distinct(spark):
     row = graph.adjacency(df).first()
     assert row.friends == ["a", "b", "x"]
     assert graph.vertex_ids(df).count() == 3
+
+
+def test_pair_lines_format_edge_cases(spark):
+    pairs = spark.createDataFrame(
+        [("A", "B", ["C"]), ("10", "9", ["07", "7", "x y"]), ("p", "q", [])],
+        "a string, b string, mutual array<string>",
+    )
+    got = sorted(r.line for r in graph.format_pair_lines(pairs).collect())
+    assert got == ["('10,9', ['07', '7', 'x y'])", "('A,B', ['C'])", "('p,q', [])"]
