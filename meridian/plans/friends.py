@@ -132,13 +132,7 @@ def friend_edges_clean(spark: SparkSession, tables_dir: str, out_dir: str | None
     quarantine = short.select("line_id", F.lit("too_few_tokens").alias("reason")).unionByName(dropped)
     write_table(quarantine, f"{out}/quarantine")
     good = edges.where(~(empty | loop))
-    counted = good.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
-    rev = counted.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("_rev")
-    )
-    clean = counted.join(rev, ["src", "dst"], "left").select(
-        "src", "dst", "lines", F.coalesce("_rev", F.lit(False)).alias("reciprocal")
-    )
+    clean = graph.unfold_pairs(graph.directed_pairs(good), value="lines")
     write_table(clean, f"{out}/edges")
     return read_table(spark, f"{out}/edges")
 
