@@ -134,6 +134,7 @@ def delta_pagerank(
         .distinct()
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    any_hot = hot.limit(1).count() > 0
     wedges = (
         wedges.withColumn("salt", F.pmod(F.xxhash64("dst"), buckets.cast("long")).cast("int"))
         .drop("fanout")
@@ -167,13 +168,15 @@ def delta_pagerank(
                 spark.read.schema(delta_schema).parquet(_round_path(work_dir, k))
                 .where(F.col("delta") > tol)
                 .select(F.col("id").alias("src"), "delta")
-                .join(F.broadcast(hot), "src", "left")
-                .select(
-                    "src",
-                    "delta",
-                    F.explode(F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("salt"),
-                )
             )
+            if any_hot:
+                # Replicate a hot sender once per bucket of its edges.
+                salts = F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)
+                senders = senders.join(F.broadcast(hot), "src", "left").select(
+                    "src", "delta", F.explode(salts).alias("salt")
+                )
+            else:
+                senders = senders.withColumn("salt", F.lit(0))
             received = (
                 senders.join(wedges, ["src", "salt"])
                 .groupBy("dst")
