@@ -39,6 +39,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from meridian.session import fresh_dir
 
 _DONE = "_SUCCESS"
+# Version of the stored rounds (layout and rule); part of resumable folder
+# names, so state written under another version is never picked up.
+STATE_VERSION = 2
 
 
 @dataclass

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import graph
-from meridian.operators.pagerank import delta_pagerank
-from meridian.session import fresh_dir, table_path
+from meridian.operators.pagerank import STATE_VERSION, delta_pagerank
+from meridian.session import fresh_dir, resumable_dir, table_path
 from meridian.sources.edges import parse_edge_lines
 from meridian.sources.sinks import read_table, write_single_text, write_table
 
@@ -152,8 +152,12 @@ def friend_pagerank(spark: SparkSession, tables_dir: str, work_dir: str | None =
     """``(id, pagerank)`` over the directed friend graph.
 
     Every parsed line is an edge (repeats counted apart, self-loops kept);
-    every id seen is a vertex. Same rule as the group PageRank.
+    every id seen is a vertex. Same rule as the group PageRank, and like it
+    resumable from the last round written for the same input table.
     """
+    inputs = [table_path(tables_dir, "friend_lines")]
+    name = f"friend_pagerank-v{STATE_VERSION}-r0.15-t0.01"
+    work_dir = work_dir or resumable_dir(spark, name, inputs)
     edges = friend_edges(spark, tables_dir)
     result = delta_pagerank(spark, graph.vertex_ids(edges), edges, work_dir=work_dir)
     return result.ranks

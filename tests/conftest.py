@@ -36,11 +36,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # A fresh checkpoint root per test session: resumable jobs must not
+        # find state left by an earlier run.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meridian-test-ckpt-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meridian-test-ckpt-"))
     yield session
 
 

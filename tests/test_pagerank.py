@@ -70,3 +70,28 @@ def test_hot_source_is_split_and_ranks_unchanged(spark):
     a = {r.id: round(r.pagerank, 12) for r in small.ranks.collect()}
     b = {r.id: round(r.pagerank, 12) for r in plain.ranks.collect()}
     assert a == b
+
+
+def test_resumable_folder_follows_the_inputs(spark, tmp_path):
+    from meridian.session import resumable_dir
+
+    path = str(tmp_path / "t.parquet")
+    spark.range(10).write.parquet(path)
+    first = resumable_dir(spark, "job", [path])
+    assert resumable_dir(spark, "job", [path]) == first
+    assert resumable_dir(spark, "other", [path]) != first
+    spark.range(20).write.mode("overwrite").parquet(path)
+    assert resumable_dir(spark, "job", [path]) != first
+
+
+def test_group_pagerank_reruns_reuse_rounds(spark):
+    from tests.conftest import data_dir
+
+    from meridian.plans import groups
+
+    folder = data_dir("sf0.001")
+    first = groups.run_group_pagerank(spark, folder)
+    again = groups.run_group_pagerank(spark, folder)
+    assert again.rounds == first.rounds
+    got = {r.id: r.pagerank for r in again.ranks.collect()}
+    assert got == {r.id: r.pagerank for r in first.ranks.collect()}
