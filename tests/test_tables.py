@@ -138,3 +138,26 @@ def test_lenient_int_matches_plain_rule(spark):
         assert got == [_lenient_reference(v) for v in values]
 
     check()
+
+
+def test_away_goal_quantiles_rank_bound(spark):
+    import bisect
+    import math
+
+    from meridian.plans import matches
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    goals = sorted(
+        r.g
+        for r in matches.typed(matches.matches(spark, folder)).select(F.col("away_goals").alias("g")).collect()
+        if r.g is not None
+    )
+    n = len(goals)
+    for row in matches.approx_away_goal_quantiles(spark, folder).collect():
+        exact_rank = max(1, math.ceil(row.p * n))
+        lo = bisect.bisect_left(goals, row.value) + 1
+        hi = bisect.bisect_right(goals, row.value)
+        assert lo <= hi, "value must come from the data"
+        slack = 0.01 * row.p * n
+        assert lo - slack <= exact_rank <= hi + slack
