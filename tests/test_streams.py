@@ -37,6 +37,16 @@ def test_batch_word_count_sums_to_keyword_counts(spark):
     assert out.select("batch_id").distinct().count() == 3
     total = counts(out.groupBy("word").agg(F.sum("n").alias("n")))
     assert total == counts(word_count(keyword_messages(texts(msgs))))
+    # Each batch holds one file, and its counts are that file's alone.
+    per_batch = sorted(
+        sorted(counts(out.where(F.col("batch_id") == b)).items())
+        for b in [r.batch_id for r in out.select("batch_id").distinct().collect()]
+    )
+    per_file = sorted(
+        sorted(counts(word_count(keyword_messages(texts(msgs.where(F.col("msg_id") % 3 == i))))).items())
+        for i in range(3)
+    )
+    assert per_batch == per_file
 
 
 def test_running_totals_survive_restart(spark):
