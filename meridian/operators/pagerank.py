@@ -29,6 +29,7 @@ source with a third of all edges still splits evenly across tasks.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -42,6 +43,9 @@ _DONE = "_SUCCESS"
 # Version of the stored rounds (layout and rule); part of resumable folder
 # names, so state written under another version is never picked up.
 STATE_VERSION = 2
+# Work folders in use by a run of this process.
+_ACTIVE: set[str] = set()
+_ACTIVE_LOCK = threading.Lock()
 
 
 @dataclass
@@ -100,6 +104,31 @@ def delta_pagerank(
     when more than ``max_rounds`` rounds would send messages.
     """
     work_dir = work_dir or fresh_dir(spark, "pagerank")
+    with _ACTIVE_LOCK:
+        if work_dir in _ACTIVE:
+            # Another thread is running in this folder: do not share it.
+            work_dir = fresh_dir(spark, "pagerank")
+        _ACTIVE.add(work_dir)
+    try:
+        return _run_rounds(
+            spark, vertices, edges, reset, tol, max_rounds, normalize, work_dir, rows_per_partition
+        )
+    finally:
+        with _ACTIVE_LOCK:
+            _ACTIVE.discard(work_dir)
+
+
+def _run_rounds(
+    spark: SparkSession,
+    vertices: DataFrame,
+    edges: DataFrame,
+    reset: float,
+    tol: float,
+    max_rounds: int,
+    normalize: bool,
+    work_dir: str,
+    rows_per_partition: int,
+) -> PageRankResult:
     edges_path = f"{work_dir}/edges"
     if not _exists(spark, f"{edges_path}/{_DONE}"):
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))

@@ -95,3 +95,16 @@ def test_group_pagerank_reruns_reuse_rounds(spark):
     assert again.rounds == first.rounds
     got = {r.id: r.pagerank for r in again.ranks.collect()}
     assert got == {r.id: r.pagerank for r in first.ranks.collect()}
+
+
+def test_concurrent_runs_do_not_share_a_folder(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    vertices, edges = graph(spark, [(1, 2), (2, 3), (4, 5), (5, 4)])
+    work = fresh_dir(spark, "pagerank-shared")
+    with ThreadPoolExecutor(2) as pool:
+        runs = list(pool.map(lambda _: delta_pagerank(spark, vertices, edges, work_dir=work), range(2)))
+    want = {1: 0.15, 2: 0.2775, 3: 0.385875, 4: 0.946354, 5: 0.946354}
+    for run in runs:
+        assert {r.id: round(r.pagerank, 6) for r in run.ranks.collect()} == want
+        assert run.rounds == 17
