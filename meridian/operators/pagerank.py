@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from meridian.session import fresh_dir
+from meridian.session import fresh_dir, path_exists
 
 _DONE = "_SUCCESS"
 # Version of the stored rounds (layout and rule); part of resumable folder
@@ -67,13 +67,6 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return edges.join(out, "src").withColumn("weight", 1.0 / F.col("_out")).drop("_out")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _round_path(work_dir: str, k: int) -> str:
     return f"{work_dir}/delta/round={k:05d}"
 
@@ -81,7 +74,7 @@ def _round_path(work_dir: str, k: int) -> str:
 def _last_round(spark: SparkSession, work_dir: str) -> int:
     """Highest round whose deltas were completely written, or -1."""
     k = -1
-    while _exists(spark, f"{_round_path(work_dir, k + 1)}/{_DONE}"):
+    while path_exists(spark, f"{_round_path(work_dir, k + 1)}/{_DONE}"):
         k += 1
     return k
 
@@ -130,7 +123,7 @@ def _run_rounds(
     rows_per_partition: int,
 ) -> PageRankResult:
     edges_path = f"{work_dir}/edges"
-    if not _exists(spark, f"{edges_path}/{_DONE}"):
+    if not path_exists(spark, f"{edges_path}/{_DONE}"):
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
         out = pairs.groupBy("src").agg(
             F.sum("_n").alias("_out"), F.count(F.lit(1)).alias("fanout")

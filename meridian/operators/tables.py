@@ -60,6 +60,9 @@ def crosstab_long(df: DataFrame, row: str, col: str, null_label: str = "null") -
     )
     wide = labelled.groupBy(row).pivot(col).agg(F.count(F.lit(1))).na.fill(0)
     values = [c for c in wide.columns if c != row]
+    if not values:
+        # No rows at all, hence no column values to pivot on.
+        return labelled.select(row, col, F.lit(0).cast("long").alias("n")).limit(0)
     return wide.unpivot(row, values, col, "n").select(row, col, F.col("n").cast("long").alias("n"))
 
 

@@ -70,3 +70,10 @@ def resumable_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/meridian-resumable/{name}-{_input_identity(spark, inputs)}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)

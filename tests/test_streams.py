@@ -58,7 +58,7 @@ def test_running_totals_survive_restart(spark):
     def run_once():
         stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
         jobs.start_running_word_totals(stream, f"{run}/out", f"{run}/ckpt", available_now=True).awaitTermination()
-        return counts(jobs.current_counts(spark, f"{run}/out", ["word"]))
+        return counts(jobs.current_counts(spark, f"{run}/out", ["word"], "word STRING, n BIGINT"))
 
     halves[0].coalesce(1).write.mode("append").parquet(inbox)
     assert run_once() == counts(word_count(texts(halves[0])))
