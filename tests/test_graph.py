@@ -162,3 +162,32 @@ def test_pair_lines_format_edge_cases(spark):
     )
     got = sorted(r.line for r in graph.format_pair_lines(pairs).collect())
     assert got == ["('10,9', ['07', '7', 'x y'])", "('A,B', ['C'])", "('p,q', [])"]
+
+
+def brute_degrees(pairs):
+    d = {(s, t) for s, t in pairs if s != t}
+    ids = {x for e in d for x in e}
+    nb = {i: set() for i in ids}
+    for s, t in d:
+        nb[s].add(t)
+        nb[t].add(s)
+    return {
+        i: (sum(1 for s, _ in d if s == i), sum(1 for _, t in d if t == i), len(nb[i])) for i in ids
+    }
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(ids, ids), min_size=0, max_size=40))
+def test_pair_folding_matches_brute_force(spark, pairs):
+    df = edges_df(spark, pairs)
+    got = {r.id: (r.out_degree, r.in_degree, r.degree) for r in graph.degrees(df).collect()}
+    assert got == brute_degrees(pairs)
+    distinct = set(pairs)
+    flags = {(r.src, r.dst): r.reciprocal for r in graph.flag_reciprocal(df).collect()}
+    assert flags == {(s, t): (t, s) in distinct for s, t in distinct}
+    lines = {(r.src, r.dst): r.lines for r in graph.unfold_pairs(graph.directed_pairs(df), value="lines").collect()}
+    assert lines == {e: pairs.count(e) for e in distinct}
+    row = graph.reciprocity(df).first()
+    loops_free = {(s, t) for s, t in distinct if s != t}
+    rec = sum(1 for s, t in loops_free if (t, s) in loops_free)
+    assert (row.edges, row.reciprocal) == (len(loops_free), rec)
