@@ -109,9 +109,14 @@ def mutual_friends_as_listed(
 
 
 def mutual_friends_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The as-listed mutual friends as the text lines the job writes, read back."""
+    """The as-listed mutual friends as text lines in one part file, read back.
+
+    The lines are rendered straight from the computed pairs: the work runs in
+    parallel up to the final single-file write.
+    """
     out = out_dir or fresh_dir(spark, "mutual_friends_lines")
-    mutual_friends_as_listed(spark, tables_dir, out)
+    pairs = graph.mutual_friends_as_listed(friend_edges(spark, tables_dir))
+    write_single_text(graph.format_pair_lines(pairs), f"{out}/lines")
     return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
 
 
