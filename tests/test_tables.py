@@ -161,3 +161,21 @@ def test_away_goal_quantiles_rank_bound(spark):
         assert lo <= hi, "value must come from the data"
         slack = 0.01 * row.p * n
         assert lo - slack <= exact_rank <= hi + slack
+
+
+def test_match_loader_renames_and_types(spark, tmp_path):
+    from meridian.plans.matches import MATCH_COLUMNS, load_match_table
+
+    # A made-up two-row export using the original header names for four columns.
+    export_names = {"home_team": "HomeTeam", "away_team": "AwayTeam", "home_goals": "HomeGoals",
+                    "away_goals": "AwayGoals"}
+    header = [export_names.get(c, c) for c in MATCH_COLUMNS]
+    row1 = ["1", "7", "1950", "x", "Final", "s", "c", "Uruguay", " 2", "1.0", "Brazil", " ", "", "", "", "r"]
+    row2 = ["2", "7", "1950", "x", "Final", "s", "c", "Spain", "NULL", "x", "Italy", " ", "", "", "", "r"]
+    path = tmp_path / "matches.csv"
+    path.write_text("\n".join(",".join(r) for r in [header, row1, row2]) + "\n")
+    renames = {v: k for k, v in export_names.items()}
+    table = load_match_table(spark, str(path), out_path=str(tmp_path / "typed"), renames=renames)
+    assert table.columns == list(MATCH_COLUMNS)
+    got = sorted((r.match_id, r.home_team, r.home_goals, r.away_goals) for r in table.collect())
+    assert got == [(1, "Uruguay", 2, 1), (2, "Spain", None, None)]
