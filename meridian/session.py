@@ -77,3 +77,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small new file to any file system that Spark can reach."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(sc._jsc.hadoopConfiguration()).create(p, False)
+    try:
+        out.write(data)
+    finally:
+        out.close()
