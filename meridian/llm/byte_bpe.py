@@ -56,7 +56,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(text) > 2000 and max(map(len, text.split(" "))) >= 2000 and LONG_WORD.search(text):
+        spaced = all(text.find(" ", at, at + 1000) >= 0 for at in range(0, len(text) - 999, 1000))
+        if not spaced and LONG_WORD.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
         return self.core.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
