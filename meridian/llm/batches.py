@@ -52,3 +52,13 @@ def per_text(
         )
 
     return documents.select(id_column, text_column).mapInArrow(run, from_arrow_schema(schema))
+
+
+def keep_texts(documents: DataFrame, keep: Callable[[str | None], bool], text_column: str = "text") -> DataFrame:
+    """The rows of ``documents`` for which ``keep(text)`` holds, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keep(text.as_py()) for text in batch.column(text_column)], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

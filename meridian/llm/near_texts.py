@@ -167,3 +167,19 @@ def near_texts(spark: SparkSession, documents: DataFrame, words: int, percent: i
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate ``documents``: 85 % of their distinct runs of three words in common."""
     return near_texts(spark, spark.read.parquet(table_path(tables_dir, "documents")), words=3, percent=85)
+
+
+def one_of_each(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents`` without near-duplicates: one of each group stays, unchanged.
+
+    It is the one with the smallest doc_id. Among rows that share an id, or have none, one
+    of each text stays.
+    """
+    groups = near_texts(spark, documents, words, percent)
+    kept = documents.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("again"))
+    if repeated.isEmpty():
+        return kept.select(documents.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("again"))
+    once, again = kept.join(repeated, same, "left_anti"), kept.join(repeated, same, "left_semi").dropDuplicates(["text"])
+    return once.unionByName(again).select(documents.columns)
