@@ -5,22 +5,22 @@ into equal ranges, and each bin keeps its smallest. An empty bin borrows from a
 chosen by a fixed random order, the same for all texts, which keeps the estimate
 unbiased. Bins form bands, and texts with an equal band share a bucket.
 
-A bucket of m texts is not compared pair by pair. One member becomes the centre of a
-star and is compared with the others. Links join texts into components, and only
-between components is there anything left to find: further rounds compare members
-outside a bucket's largest component, with four times as many centres each time, until
-every pair has been compared or joined. So a large group costs a star, and no link is lost.
-
-Texts with equal sets are handled as one. Candidates are confirmed on their full sets,
-which are streamed past their centre's set.
+A bucket of m texts gives m - 1 candidate edges: a star around its smallest id. Texts
+that these edges connect form a family, and two similar texts are always in the same one.
+Each family is then compared on the full sets, by stars again: one text is counted against
+all others through the runs they share, what is similar joins its group, and the next
+centre comes from outside the largest group. That goes on until only one group is left
+or every text was a centre, so a group of copies costs a star, and no link is lost.
+
+Texts with equal sets are handled as one.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ from meridian.session import fresh_dir, table_path
 BINS = 128
 #: The chance that a pair at exactly the limit shares no bucket.
 MISS = 1e-6
-SALTS = 64
+#: Runs in a block of texts that are compared in one task; larger families have more blocks.
+BLOCK = 1 << 20
 #: For every bin, the order in which an empty one looks for a value.
 BORROW = np.random.default_rng(2).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -79,32 +80,24 @@ def _full_sets(documents: DataFrame, words: int) -> DataFrame:
     return per_text(documents, lambda key, text: [(key, shingles(word_hashes((text or "").encode()), words).tobytes())], schema)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, own = None, None
-        for batch in batches:
-            links = []
-            for a, b, found in zip(*(batch.column(name) for name in ("a", "b", "shingles"))):
-                found = np.frombuffer(found.as_buffer(), np.uint64)
-                if b.as_py() is None:
-                    centre, own = a.as_py(), found
-                elif a.as_py() == centre:
-                    at = np.searchsorted(own, found)
-                    both = int(np.count_nonzero(own[np.minimum(at, len(own) - 1)] == found))
-                    if 100 * both >= percent * (len(own) + len(found) - both):
-                        links.append((centre, b.as_py()))
-            yield pa.RecordBatch.from_pydict(
-                {"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())}
-            )
-
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)))
-    others = salted.join(sets, F.col("b") == F.col("doc_id")).select("a", "salt", "b", "shingles")
-    centres = salted.select("a", "salt").distinct().join(sets, F.col("a") == F.col("doc_id"))
-    rows = others.unionByName(centres.select("a", "salt", F.lit(None).cast("long").alias("b"), "shingles"))
-    rows = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first())
-    return rows.select("a", "b", "shingles").mapInArrow(run, "a long, b long")
+def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set of its group: those that links of enough similarity connect."""
+    sizes = np.array([len(found) for found in sets])
+    _, places = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(places, kind="stable")]
+    firsts = np.concatenate([[0], np.cumsum(np.bincount(places))])
+    own = np.split(places, np.cumsum(sizes)[:-1])
+    groups, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
+    while True:
+        left = groups[waiting]
+        if not len(left) or (left == left[0]).all():
+            return groups
+        outside = waiting & (groups != np.bincount(left).argmax())
+        centre = int(outside.argmax())
+        both = np.bincount(np.concatenate([holders[firsts[p] : firsts[p + 1]] for p in own[centre]]), minlength=len(sets))
+        linked = np.unique(groups[100 * both >= percent * (sizes + sizes[centre] - both)])
+        groups[np.isin(groups, linked)] = linked[0]
+        waiting[centre] = False
 
 
 def near_texts(spark: SparkSession, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -128,36 +121,28 @@ def near_texts(spark: SparkSession, documents: DataFrame, words: int, percent: i
         .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")),
         "distinct",
     )
-    spread = distinct.select("doc", "n", F.explode("buckets").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = stored(spread.join(shared, "bucket"), "members-0")
-    candidates = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stored(_full_sets(documents.join(candidates, "doc_id", "left_semi"), words), "sets")
-    links = compared = spark.createDataFrame([], "a long, b long")
-    labels, number = spark.createDataFrame([], "node long, component long"), 0
-    while True:
-        named = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
-            "bucket", "doc", "n", F.coalesce("component", "doc").alias("group")
-        )
-        open_buckets = named.groupBy("bucket").agg(F.mode("group", True).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-        open_buckets = open_buckets.where("low < high").select("bucket", "main")
-        members = stored(named.join(open_buckets, "bucket"), f"members-{number + 1}")
-        if members.isEmpty():
-            break
-        outside = members.where("group != main") if number else members
-        centres = outside.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(4**number)).alias("part")).agg(F.min_by(F.struct("doc", "n", "group"), "doc").alias("centre"))
-        centres = stored(centres.select("bucket", F.col("centre.doc").alias("a"), F.col("centre.n").alias("a_n"), F.col("centre.group").alias("a_group")), f"centres-{number}")
-        similar_size = F.least("n", "a_n") * 100 >= F.greatest("n", "a_n") * percent
-        met = members.join(centres, "bucket").where((F.col("group") != F.col("a_group")) & similar_size)
-        pairs = met.select("a", F.col("doc").alias("b")).distinct()
-        seen = compared.unionByName(compared.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"), f"pairs-{number}")
-        if not pairs.isEmpty():
-            links = links.unionByName(stored(_confirmed(pairs, sets, percent), f"links-{number}"))
-            labels = connected_components(spark, links)
-            compared = compared.unionByName(pairs)
-        members = members.drop("group", "main").join(centres.select("bucket", F.col("a").alias("doc")), ["bucket", "doc"], "left_anti")
-        number += 1
+    spread = distinct.select("doc", F.explode("buckets").alias("bucket"))
+    centres = spread.groupBy("bucket").agg(F.min("doc").alias("b"), F.count("*").alias("size")).where("size > 1")
+    edges = spread.join(centres, "bucket").where("doc > b").select(F.col("doc").alias("a"), "b").distinct()
+    families = connected_components(spark, edges)
+    families = families.union(families.select("component", "component").distinct()).toDF("doc_id", "family")
+    # Always by a shuffle, so that the plan is the same for few and for many candidates.
+    texts = documents.join(families.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    sets = stored(_full_sets(texts, words).join(families, "doc_id"), "sets")
+    sizes = sets.groupBy("family").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK)).cast("int").alias("blocks"))
+    # Every pair of blocks is a group; a block meets itself where the two are equal.
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.expr("sequence(0, blocks - 1)"))
+    placed = sets.join(sizes, "family").withColumn("block", block).withColumn("other", other)
+    pairs = placed.select("doc_id", "shingles", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        ids = frame["doc_id"].to_numpy()
+        groups = similar_groups([np.frombuffer(found, np.uint64) for found in frame["shingles"]], percent)
+        return pd.DataFrame({"a": ids, "b": ids[groups]}).query("a != b")
+
+    links = stored(pairs.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long"), "links")
+    labels = connected_components(spark, links)
     groups = distinct.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select("digest", F.coalesce("component", "doc").alias("group"))
     result = sketches.join(groups, "digest", "left").withColumn("component_id", F.coalesce("group", "doc_id"))
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
@@ -176,7 +161,7 @@ def one_of_each(spark: SparkSession, documents: DataFrame, words: int = 5, perce
     of each text stays.
     """
     groups = near_texts(spark, documents, words, percent)
-    kept = documents.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = documents.join(groups.where("not kept").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
     repeated = documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("again"))
     if repeated.isEmpty():
         return kept.select(documents.columns)
