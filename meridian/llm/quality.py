@@ -111,9 +111,9 @@ def base_rules(text: Column) -> list[Rule]:
     ]
 
 
-def surface_rules(text: Column) -> list[Rule]:
-    """Signs of markup, lists, shouting and filler."""
-    size = F.size(words(text))
+def surface_rules(text: Column, size: Column | None = None) -> list[Rule]:
+    """Signs of markup, lists, shouting and filler. ``size``: the number of words, if it is known."""
+    size = F.size(words(text)) if size is None else size
     return [
         Rule("symbols", symbol_count(text) * 4 > size),
         Rule("shouting", (F.length(text) - F.length(_without(text, "!"))) * 4 > size),
@@ -164,8 +164,10 @@ def quality_report(documents: DataFrame) -> DataFrame:
     """
     text = whole_text()
     counts = bound(words(text), lambda found: F.struct(F.size(found).alias("n"), repeated_words(found).alias("repeated")))
-    failure = first_failure(order_rules(documents, surface_rules(text)))
     measured = documents.select("doc_id", "text", counts.alias("words"))
+    order = [rule.name for rule in order_rules(documents, surface_rules(text))]
+    rules = sorted(surface_rules(text, F.col("words.n")), key=lambda rule: order.index(rule.name))
+    failure = first_failure(rules)
     base_failed = (F.col("words.n") < 20) | (100 * F.col("words.repeated") > 30 * F.col("words.n"))
     return measured.select(
         "doc_id",

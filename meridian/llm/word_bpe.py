@@ -14,7 +14,7 @@ import json
 import unicodedata
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -33,6 +33,8 @@ from meridian.session import fresh_dir, table_path, write_bytes
 LEXICON_WORDS = 50_000
 #: Distinct words a worker remembers or counts before it starts afresh.
 MEMORY_WORDS = 500_000
+#: White space to Python's ``str.split``, but not to the tokenizer.
+SEPARATORS = regex.compile("[\\x1c-\\x1f]")
 
 
 class WordSplitter:
@@ -48,25 +50,47 @@ class WordSplitter:
         self.words = regex.compile(split["pattern"]["Regex"]).findall
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
-    def __call__(self, text: str) -> list[str]:
-        if "<|" in text and any(token in text for token in self.special):
-            return [w for part in self.parts(text) for w in ([part] if part in self.special else self.plain(part))]
-        return self.plain(text)
+    def pieces(self, text: str) -> list[str]:
+        """The normalized text cut at white space, which no word crosses.
 
-    def plain(self, text: str) -> list[str]:
+        The control characters that only Python takes for white space, and special
+        tokens, make the whole text one piece or several words.
+        """
+        if "<|" in text and any(token in text for token in self.special):
+            return [w for part in self.parts(text) for w in ([part] if part in self.special else self.pieces(part))]
         if not text.isascii():
             # The library lower-cases letter by letter, without a final form of sigma.
             text = unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
-        return self.words(text.lower())
+        return [text.lower()] if SEPARATORS.search(text) else text.lower().split()
+
+    def in_piece(self, piece: str) -> list[str]:
+        """The words of a piece."""
+        return [piece] if piece in self.special else self.words(piece)
+
+
+class _Words(dict):
+    """Word -> packed ids, from the lexicon or by merging."""
+
+    def __init__(self, find: Callable[[str], list[int]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", self.find(word)).tobytes()
+        if len(self) >= MEMORY_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class WordCodec(dict):
-    """Encodes and decodes texts; the mapping itself holds words met before."""
+    """Encodes and decodes texts; the mapping itself holds pieces of text met before."""
 
     def __init__(self, definition: str, lexicon: Lexicon | None = None):
         super().__init__()
         self.split = WordSplitter(definition)
         self.lexicon = lexicon
+        self.known = _Words(self.find)
         library = Tokenizer.from_str(definition)
         self.merge = library.model.tokenize
         self.spelling = byte_characters()
@@ -78,17 +102,21 @@ class WordCodec(dict):
             return [self.split.special[word]]
         return [token.id for token in self.merge(word.encode("utf-8").decode("latin-1").translate(self.spelling))]
 
-    def __missing__(self, word: str) -> bytes:
+    def find(self, word: str) -> list[int]:
+        """Ids of one word, looked up or merged."""
         ids = self.lexicon.find(word) if self.lexicon else None
-        ids = array("I", self.merged(word) if ids is None else ids).tobytes()
+        return self.merged(word) if ids is None else ids
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = b"".join(map(self.known.__getitem__, self.split.in_piece(piece)))
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        self[word] = ids
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> array:
         """Ids of a whole text."""
-        return array("I", b"".join(map(self.__getitem__, self.split(text))))
+        return array("I", b"".join(map(self.__getitem__, self.split.pieces(text))))
 
     def decode(self, ids: array) -> str:
         """The text of ids: this kind of tokenizer shows its tokens with spaces between."""
@@ -100,14 +128,22 @@ def frequent_words(documents: DataFrame, definition: str, most: int = LEXICON_WO
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = WordSplitter(definition), Counter()
+        split, pieces = WordSplitter(definition), Counter()
+
+        def counted():
+            counts = Counter()
+            for piece, n in pieces.items():
+                for word in split.in_piece(piece):
+                    counts[word] += n
+            pieces.clear()
+            return record_batches(counts.items(), schema)
+
         for batch in batches:
             for text in batch.column(0):
-                counts.update(split(text.as_py() or ""))
-                if len(counts) >= MEMORY_WORDS:
-                    yield from record_batches(counts.items(), schema)
-                    counts.clear()
-        yield from record_batches(counts.items(), schema)
+                pieces.update(split.pieces(text.as_py() or ""))
+                if len(pieces) >= MEMORY_WORDS:
+                    yield from counted()
+        yield from counted()
 
     counted = documents.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
