@@ -36,14 +36,22 @@ def parse_payload(payload: Column | str) -> Column:
     """Parse a JSON message into ``struct<text string, _invalid string>``.
 
     ``text`` is the top-level ``text`` field (a number becomes its decimal
-    text); ``_invalid`` holds the raw payload when it is not a JSON object.
+    text); ``_invalid`` holds the raw payload when it is not one JSON object.
     The struct itself is NULL for an empty payload.
     """
-    return F.from_json(
-        _col(payload),
-        "text STRING, _invalid STRING",
-        {"columnNameOfCorruptRecord": "_invalid", "mode": "PERMISSIVE"},
+    raw = _col(payload)
+    # As the only element of an array, an object can't have anything after it.
+    whole = F.from_json(
+        F.concat(F.lit("["), raw, F.lit("]")),
+        "ARRAY<STRUCT<text: STRING>>",
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
     )
+    one = (F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull() & F.ltrim(raw).startswith("{")
+    valid = F.coalesce(one, F.lit(False))
+    parsed = F.struct(
+        F.when(valid, F.get(whole, F.lit(0))["text"]).alias("text"), F.when(~valid, raw).alias("_invalid")
+    )
+    return F.when(F.length(F.trim(raw)) > 0, parsed)
 
 
 def json_text(payload: Column | str) -> Column:

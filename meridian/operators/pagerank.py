@@ -29,6 +29,7 @@ source with a third of all edges still splits evenly across tasks.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass
 
@@ -37,9 +38,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from meridian.session import fresh_dir, path_exists
+from meridian.session import fresh_dir, path_exists, write_bytes
 
 _DONE = "_SUCCESS"
+_FINISHED = "finished"
 # Version of the stored rounds (layout and rule); part of resumable folder
 # names, so state written under another version is never picked up.
 STATE_VERSION = 2
@@ -95,22 +97,48 @@ def delta_pagerank(
     ``vertices`` has an ``id`` column with unique ids; ``edges`` has ``src``
     and ``dst`` columns whose ends are all vertices. Raises ``RuntimeError``
     when more than ``max_rounds`` rounds would send messages.
+
+    With ``work_dir``, a run that was stopped part-way on the same vertices and
+    edges continues from its last round. Other input, or a run that finished
+    before, starts from the beginning.
     """
-    work_dir = work_dir or fresh_dir(spark, "pagerank")
+    if work_dir:
+        work_dir = _unfinished_run(spark, f"{work_dir}/{_content(vertices, edges)}")
+    else:
+        work_dir = fresh_dir(spark, "pagerank")
     with _ACTIVE_LOCK:
         if work_dir in _ACTIVE:
             # Another thread is running in this folder: do not share it.
             work_dir = fresh_dir(spark, "pagerank")
         _ACTIVE.add(work_dir)
     try:
-        return _run_rounds(
+        result = _run_rounds(
             spark, vertices, edges, reset, tol, max_rounds, normalize, work_dir, rows_per_partition
         )
+        write_bytes(spark, f"{work_dir}/{_FINISHED}", b"")
+        return result
     finally:
         with _ACTIVE_LOCK:
             _ACTIVE.discard(work_dir)
 
 
+def _content(vertices: DataFrame, edges: DataFrame) -> str:
+    """A digest of all vertices and edges, whatever their order."""
+    parts = []
+    for rows in (vertices.select("id"), edges.select("src", "dst")):
+        hashed = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+        parts += rows.agg(F.count(F.lit(1)), F.sum(hashed), F.sum(hashed % 1_000_003 * hashed)).first()
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def _unfinished_run(spark: SparkSession, folder: str) -> str:
+    """The first run below ``folder`` that has not finished; a new one if all have."""
+    number = 0
+    while path_exists(spark, f"{folder}/{number}/{_FINISHED}"):
+        number += 1
+    return f"{folder}/{number}"
+
+
 def _run_rounds(
     spark: SparkSession,
     vertices: DataFrame,
@@ -144,10 +172,9 @@ def _run_rounds(
     )
     # Known schemas spare every read a footer scan.
     wedges = spark.read.schema(edge_schema).parquet(edges_path)
-    # About a million edges per partition, at most the session's shuffle width.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Enough partitions for every core, and at most about a million edges in each.
     n_edges = wedges.count()
-    parts = max(1, min(width, -(-n_edges // rows_per_partition)))
+    parts = max(spark.sparkContext.defaultParallelism, -(-n_edges // rows_per_partition))
     # A source with more than half a partition's share of edges is spread over
     # several buckets, so no source fills one task by itself. Hot sources
     # number at most twice the partition count, which bounds the broadcast.

@@ -49,21 +49,19 @@ def summary(df: DataFrame, col: str) -> DataFrame:
 def crosstab_long(df: DataFrame, row: str, col: str, null_label: str = "null") -> DataFrame:
     """Counts of every (row value, column value) combination, zeros included.
 
-    The long form of ``crosstab``: NULL values are labelled ``null_label``.
-    Counts are pivoted into one column per distinct column value (Spark
-    refuses more than ``spark.sql.pivotMaxValues`` of them) with missing cells
-    filled with 0, then unpivoted back to ``(row, col, n)``.
+    The long form of ``crosstab``: NULL values are labelled ``null_label``. The result has a
+    row for every pair of distinct values, so its size is their product by definition.
     """
-    labelled = df.select(
-        F.coalesce(F.col(row), F.lit(null_label)).alias(row),
-        F.coalesce(F.col(col), F.lit(null_label)).alias(col),
+    counts = (
+        df.select(
+            F.coalesce(F.col(row), F.lit(null_label)).alias("_row"), F.coalesce(F.col(col), F.lit(null_label)).alias("_col")
+        )
+        .groupBy("_row", "_col")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    wide = labelled.groupBy(row).pivot(col).agg(F.count(F.lit(1))).na.fill(0)
-    values = [c for c in wide.columns if c != row]
-    if not values:
-        # No rows at all, hence no column values to pivot on.
-        return labelled.select(row, col, F.lit(0).cast("long").alias("n")).limit(0)
-    return wide.unpivot(row, values, col, "n").select(row, col, F.col("n").cast("long").alias("n"))
+    cells = counts.select("_row").distinct().crossJoin(counts.select("_col").distinct())
+    filled = cells.join(counts, ["_row", "_col"], "left").na.fill(0, ["n"])
+    return filled.select(F.col("_row").alias(row), F.col("_col").alias(col), "n")
 
 
 def approx_quantiles(

@@ -158,11 +158,10 @@ def friend_pagerank(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
     Every parsed line is an edge (repeats counted apart, self-loops kept);
     every id seen is a vertex. Same rule as the group PageRank, and like it
-    resumable from the last round written for the same input table.
+    resumable from the last round of an unfinished run on the same edges.
     """
-    inputs = [table_path(tables_dir, "friend_lines")]
     name = f"friend_pagerank-v{STATE_VERSION}-r0.15-t0.01"
-    work_dir = work_dir or resumable_dir(spark, name, inputs)
+    work_dir = work_dir or resumable_dir(spark, name)
     edges = friend_edges(spark, tables_dir)
     result = delta_pagerank(spark, graph.vertex_ids(edges), edges, work_dir=work_dir)
     return result.ranks

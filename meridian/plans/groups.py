@@ -61,12 +61,10 @@ def as_edges(links: DataFrame) -> DataFrame:
 def run_group_pagerank(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> PageRankResult:
     """Group PageRank (reset 0.15, tolerance 0.01) with its round count.
 
-    Rounds are kept in a folder named by the input tables, so a job stopped
-    part-way (or run again on unchanged tables) resumes from its last round.
+    A job stopped part-way resumes from its last round if the graph is still the same.
     """
-    inputs = [table_path(tables_dir, "interest_groups"), table_path(tables_dir, "group_edges")]
     name = f"group_pagerank-v{STATE_VERSION}-r0.15-t0.01"
-    work_dir = work_dir or resumable_dir(spark, name, inputs)
+    work_dir = work_dir or resumable_dir(spark, name)
     vertices = vertices_of(interest_groups(spark, tables_dir))
     links = resolve_links(vertices, group_links(spark, tables_dir))
     return delta_pagerank(spark, vertices, as_edges(links), work_dir=work_dir)

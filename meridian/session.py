@@ -8,7 +8,6 @@ fresh temporary folder, so tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
 
@@ -41,35 +40,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _input_identity(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of each path's size, file count and modification time."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    parts = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        parts.append(
-            f"{fs.makeQualified(p).toString()}|{summary.getLength()}|"
-            f"{summary.getFileCount()}|{status.getModificationTime()}"
-        )
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
-
-
-def resumable_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
+def resumable_dir(spark: SparkSession, name: str) -> str:
     """A work folder for job ``name`` that a restarted application finds again.
 
-    The folder sits under the configured ``spark.checkpoint.dir`` (not the
-    per-application folder Spark makes inside it) and is named by the job
-    and by the size, file count and modification time of every input, so
-    the same inputs lead back to the same progress and changed inputs start
-    afresh.
+    The folder sits under the configured ``spark.checkpoint.dir``, not under the
+    per-application folder that Spark makes inside it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return f"{root.rstrip('/')}/meridian-resumable/{name}-{_input_identity(spark, inputs)}"
+    return f"{root.rstrip('/')}/meridian-resumable/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -79,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small new file to any file system that Spark can reach."""
     sc = spark.sparkContext

@@ -38,14 +38,35 @@ def test_normalized_ranks_sum_to_vertex_count(spark):
     assert abs(ranks.agg(F.sum("pagerank")).first()[0] - 4.0) < 1e-9
 
 
-def test_resume_continues_from_written_rounds(spark):
-    vertices, edges = graph(spark, [(1, 2), (2, 3), (4, 5), (5, 4)])
-    work = fresh_dir(spark, "pagerank-test")
-    first = delta_pagerank(spark, vertices, edges, work_dir=work)
-    want = {r.id: r.pagerank for r in first.ranks.collect()}
+def test_a_stopped_run_continues_and_a_finished_one_starts_again(spark):
+    vertices = spark.createDataFrame([(i,) for i in range(6)], "id long")
+    edges = spark.createDataFrame([(i, (i + 1) % 6) for i in range(6)] + [(0, 3)], "src long, dst long")
+    work = fresh_dir(spark, "resume")
+    whole = delta_pagerank(spark, vertices, edges)
+    with pytest.raises(RuntimeError):
+        delta_pagerank(spark, vertices, edges, max_rounds=3, work_dir=work)
+    (run,) = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(
+        work
+    ).select(F.regexp_extract("path", "(.*)/delta/", 1).alias("run")).where("run != ''").distinct().collect()
+    before = spark.read.parquet(f"{run.run}/delta/round=00002").inputFiles()
+    resumed = delta_pagerank(spark, vertices, edges, work_dir=work)
+    assert spark.read.parquet(f"{run.run}/delta/round=00002").inputFiles() == before
+    assert resumed.rounds == whole.rounds and ranks_of(resumed) == pytest.approx(ranks_of(whole))
     again = delta_pagerank(spark, vertices, edges, work_dir=work)
-    assert again.rounds == first.rounds
-    assert {r.id: r.pagerank for r in again.ranks.collect()} == want
+    assert not set(again.ranks.inputFiles()) & set(resumed.ranks.inputFiles())
+
+
+def test_changed_links_give_new_ranks_in_the_same_folder(spark):
+    vertices = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    work = fresh_dir(spark, "changed")
+    for target in (2, 3):
+        edges = spark.createDataFrame([(1, target)], "src long, dst long")
+        ranks = ranks_of(delta_pagerank(spark, vertices, edges, work_dir=work))
+        assert max(ranks, key=ranks.get) == target
+
+
+def ranks_of(result):
+    return {row.id: row.pagerank for row in result.ranks.collect()}
 
 
 def test_round_limit_raises(spark):
@@ -72,31 +93,6 @@ def test_hot_source_is_split_and_ranks_unchanged(spark):
     assert a == b
 
 
-def test_resumable_folder_follows_the_inputs(spark, tmp_path):
-    from meridian.session import resumable_dir
-
-    path = str(tmp_path / "t.parquet")
-    spark.range(10).write.parquet(path)
-    first = resumable_dir(spark, "job", [path])
-    assert resumable_dir(spark, "job", [path]) == first
-    assert resumable_dir(spark, "other", [path]) != first
-    spark.range(20).write.mode("overwrite").parquet(path)
-    assert resumable_dir(spark, "job", [path]) != first
-
-
-def test_group_pagerank_reruns_reuse_rounds(spark):
-    from tests.conftest import data_dir
-
-    from meridian.plans import groups
-
-    folder = data_dir("sf0.001")
-    first = groups.run_group_pagerank(spark, folder)
-    again = groups.run_group_pagerank(spark, folder)
-    assert again.rounds == first.rounds
-    got = {r.id: r.pagerank for r in again.ranks.collect()}
-    assert got == {r.id: r.pagerank for r in first.ranks.collect()}
-
-
 def test_concurrent_runs_do_not_share_a_folder(spark):
     from concurrent.futures import ThreadPoolExecutor
 
