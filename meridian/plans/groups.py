@@ -159,32 +159,42 @@ def group_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def group_graph_capped_pagerank(
+def capped_graph_reports(
     spark: SparkSession, tables_dir: str, max_groups: int = 100, max_links: int = 500
-) -> DataFrame:
-    """``(id, pagerank)`` over a small capped graph.
+) -> tuple[DataFrame, DataFrame]:
+    """Ranks ``(id, pagerank)`` and weighted links of a small capped graph.
 
     Vertices come from the first ``max_groups`` group rows in ascending order
     of all columns (nulls first), edges from the first ``max_links`` links in
     ascending ``(group1, group2, shared_members)``; both are deduplicated and
     edges are kept only when both ends are vertices. The ordered limits are
-    top-k selections, not full sorts. The capped graph is cached while
-    PageRank reads it.
+    top-k selections, not full sorts. Both reports read one cached graph.
     """
     groups = interest_groups(spark, tables_dir)
     first_groups = groups.orderBy(*[F.asc_nulls_first(c) for c in groups.columns]).limit(max_groups)
     vertices = vertices_of(first_groups.distinct()).cache()
     links = group_links(spark, tables_dir).select(*LINK_COLUMNS)
     first_links = links.orderBy(*[F.asc_nulls_first(c) for c in LINK_COLUMNS]).limit(max_links)
-    edges = as_edges(resolve_links(vertices, first_links)).cache()
+    kept = resolve_links(vertices, first_links).cache()
+    out = fresh_dir(spark, "group_graph_capped")
     try:
-        ranks = delta_pagerank(spark, vertices, edges).ranks
-        out = fresh_dir(spark, "group_graph_capped_pagerank")
-        write_table(ranks, out)
+        write_table(delta_pagerank(spark, vertices, as_edges(kept)).ranks, f"{out}/ranks")
+        weighted = edge_weights(kept.withColumn("src", F.col("group1")))
+        write_table(weighted.select(*LINK_COLUMNS, "weight"), f"{out}/links")
     finally:
         vertices.unpersist()
-        edges.unpersist()
-    return read_table(spark, out)
+        kept.unpersist()
+    return read_table(spark, f"{out}/ranks"), read_table(spark, f"{out}/links")
+
+
+def group_graph_capped_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, pagerank)`` over the first 100 groups and 500 links."""
+    return capped_graph_reports(spark, tables_dir)[0]
+
+
+def group_graph_capped_edge_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(group1, group2, shared_members, weight)`` of the links in the same graph."""
+    return capped_graph_reports(spark, tables_dir)[1]
 
 
 _GRAPH_SQL = """
