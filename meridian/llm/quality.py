@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,14 @@ def _without(text: Column, characters: str, instead: str = "") -> Column:
     return text
 
 
-def words(text: Column) -> Column:
-    """The runs of characters between white space (space and tab to carriage return)."""
-    return F.array_remove(F.split(_without(text, WHITE_SPACE, " "), " "), "")
+def spaced(text: Column) -> Column:
+    """The text with every white space character as a space."""
+    return _without(text, WHITE_SPACE, " ")
 
 
-def word_chars(text: Column) -> Column:
-    return F.length(_without(text, " " + WHITE_SPACE))
+def words(plain: Column) -> Column:
+    """Hashes of the runs of characters between spaces, in order. ``plain``: see :func:`spaced`."""
+    return F.transform(F.array_remove(F.split(plain, " "), ""), lambda word: F.xxhash64(word))
 
 
 def symbol_count(text: Column) -> Column:
@@ -52,24 +53,35 @@ def symbol_count(text: Column) -> Column:
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" " + WHITE_SPACE))) > 0)
-    return F.size(lines) - F.size(F.array_distinct(lines))
+    return bound(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def repeated_words(found: Column) -> Column:
     """Words that lie in a run of ``WINDOW`` words which occurs twice or more in the text.
 
-    Runs are compared by 64-bit hashes. Sorting them by hash brings equal ones together;
-    their starts, sorted again, tell how many words each adds to the ones before it.
+    Runs are compared by 64-bit hashes, which grow from those of runs half as long.
+    Sorting them by hash brings equal ones together; their starts, sorted again, tell how
+    many words each adds to the ones before it.
     """
 
-    def hashes(found: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(found) - WINDOW)
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(found, i + k) for k in range(WINDOW))))
+    def doubled(hashes: Column, length: int) -> Column:
+        """Hashes of runs of ``2 * length`` from those of ``length``; the last ones lack a second half."""
+
+        def joined(half: Column) -> Column:
+            return F.zip_with(half, F.slice(half, length + 1, F.size(half)), lambda a, b: F.xxhash64(a, b))
+
+        return bound(hashes, joined)
+
+    def runs(found: Column) -> Column:
+        hashes, length = found, 1
+        while length < WINDOW:
+            hashes, length = doubled(hashes, length), 2 * length
+        return F.slice(hashes, 1, F.size(found) - WINDOW + 1)
 
     def covered(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return F.aggregate(
-            F.array_sort(bound(placed, repeated_starts)),
+            F.sort_array(bound(placed, repeated_starts)),
             F.struct(F.lit(0).alias("words"), F.lit(-WINDOW).alias("last")),
             lambda total, at: F.struct(
                 (total["words"] + F.least(F.lit(WINDOW), at - total["last"])).alias("words"), at.alias("last")
@@ -87,7 +99,7 @@ def repeated_words(found: Column) -> Column:
     def count(hashes: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0)
 
-    return bound(found, lambda found: F.when(F.size(found) > WINDOW, bound(hashes(found), count)).otherwise(0))
+    return bound(found, lambda found: F.when(F.size(found) > WINDOW, bound(runs(found), count)).otherwise(0))
 
 
 def stuttered_words(found: Column) -> Column:
@@ -95,6 +107,25 @@ def stuttered_words(found: Column) -> Column:
     return F.size(F.filter(found, lambda word, i: F.coalesce(word == F.get(found, i - 1), F.lit(False))))
 
 
+@dataclass(frozen=True)
+class Measures:
+    """What the rules look at: expressions over a text, or columns that hold their values."""
+
+    text: Column
+    words: Column
+    n_words: Column
+    word_chars: Column
+    n_symbols: Column
+    n_dup_lines: Column
+
+    @classmethod
+    def of(cls, text: Column) -> Measures:
+        plain = spaced(text)
+        found = words(plain)
+        chars = F.length(F.replace(plain, F.lit(" "), F.lit("")))
+        return cls(text, found, F.size(found), chars, symbol_count(text), duplicate_lines(text))
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named condition that holds for documents to reject."""
@@ -103,36 +134,38 @@ class Rule:
     rejects: Column
 
 
-def base_rules(text: Column) -> list[Rule]:
+def base_rules(of: Measures) -> list[Rule]:
     """Too few words, or too many of them inside repeated passages."""
     return [
-        Rule("short", F.size(words(text)) < 20),
-        Rule("repeats", bound(words(text), lambda found: 100 * repeated_words(found) > 30 * F.size(found))),
+        Rule("short", of.n_words < 20),
+        Rule("repeats", bound(of.words, lambda found: 100 * repeated_words(found) > 30 * F.size(found))),
     ]
 
 
-def surface_rules(text: Column, size: Column | None = None) -> list[Rule]:
-    """Signs of markup, lists, shouting and filler. ``size``: the number of words, if it is known."""
-    size = F.size(words(text)) if size is None else size
+def surface_rules(of: Measures) -> list[Rule]:
+    """Signs of markup, lists, shouting and filler."""
     return [
-        Rule("symbols", symbol_count(text) * 4 > size),
-        Rule("shouting", (F.length(text) - F.length(_without(text, "!"))) * 4 > size),
-        Rule("same lines", duplicate_lines(text) * 2 > F.size(F.split(text, "\n"))),
-        Rule("stutter", bound(words(text), lambda found: stuttered_words(found) * 3 > F.size(found))),
-        Rule("word length", (word_chars(text) < 2 * size) | (word_chars(text) > 20 * size)),
+        Rule("symbols", of.n_symbols * 4 > of.n_words),
+        Rule("shouting", (F.length(of.text) - F.length(_without(of.text, "!"))) * 4 > of.n_words),
+        Rule("same lines", of.n_dup_lines * 2 > F.size(F.split(of.text, "\n"))),
+        Rule("stutter", bound(of.words, lambda found: stuttered_words(found) * 3 > F.size(found))),
+        Rule("word length", (of.word_chars < 2 * of.n_words) | (of.word_chars > 20 * of.n_words)),
     ]
 
 
 def order_rules(documents: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by rejections per second, measured on a sample of at most ``rows`` documents."""
-    sample = documents.limit(rows)
+    sample = documents.limit(rows).persist()
+    sample.count()
 
     def worth(rule: Rule) -> float:
         started = time.perf_counter()
         rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
         return rejected / (time.perf_counter() - started)
 
-    return sorted(rules, key=worth, reverse=True)
+    ordered = sorted(rules, key=worth, reverse=True)
+    sample.unpersist()
+    return ordered
 
 
 def first_failure(rules: list[Rule]) -> Column:
@@ -151,8 +184,9 @@ def whole_text(column: str = "text") -> Column:
 
 def good_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` that no rule rejects, unchanged. Null and empty texts are rejected."""
-    text = whole_text(text_column)
-    return documents.where(first_failure(order_rules(documents, base_rules(text) + surface_rules(text))).isNull())
+    measures = Measures.of(whole_text(text_column))
+    rules = order_rules(documents, base_rules(measures) + surface_rules(measures))
+    return documents.where(first_failure(rules).isNull())
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
@@ -162,22 +196,32 @@ def quality_report(documents: DataFrame) -> DataFrame:
     base_failed (too short or too repetitive) and kept. As the measures already decide
     the base rules, only the others are tried on what these leave.
     """
-    text = whole_text()
-    counts = bound(words(text), lambda found: F.struct(F.size(found).alias("n"), repeated_words(found).alias("repeated")))
-    measured = documents.select("doc_id", "text", counts.alias("words"))
-    order = [rule.name for rule in order_rules(documents, surface_rules(text))]
-    rules = sorted(surface_rules(text, F.col("words.n")), key=lambda rule: order.index(rule.name))
-    failure = first_failure(rules)
-    base_failed = (F.col("words.n") < 20) | (100 * F.col("words.repeated") > 30 * F.col("words.n"))
+    order = [rule.name for rule in order_rules(documents, surface_rules(Measures.of(whole_text())))]
+    # Each step is used more than once in the next, so Spark computes it once a row.
+    plain = documents.select("doc_id", whole_text().alias("text"), spaced(whole_text()).alias("plain"))
+    found = plain.select("doc_id", "text", "plain", words(F.col("plain")).alias("words"))
+    measured = found.select(
+        "doc_id",
+        "text",
+        "words",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.replace("plain", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
+        symbol_count(F.col("text")).cast("long").alias("n_symbols"),
+        duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+    )
+    known = Measures(*(F.col(field.name) for field in fields(Measures)))
+    rules = sorted(surface_rules(known), key=lambda rule: order.index(rule.name))
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.select(
         "doc_id",
-        F.col("words.n").cast("long").alias("n_words"),
-        word_chars(text).cast("long").alias("word_chars"),
-        symbol_count(text).cast("long").alias("n_symbols"),
-        duplicate_lines(text).cast("long").alias("n_dup_lines"),
-        F.col("words.repeated").cast("long").alias("n_repeat_words"),
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
         base_failed.alias("base_failed"),
-        F.when(base_failed, False).otherwise(failure.isNull()).alias("kept"),
+        F.when(base_failed, False).otherwise(first_failure(rules).isNull()).alias("kept"),
     )
 
 
