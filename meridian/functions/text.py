@@ -32,6 +32,37 @@ def token(tokens: Column, i: int) -> Column:
     return F.get(tokens, i)
 
 
+def json_object(raw: Column, fields: str) -> Column:
+    """The ``fields`` of a text that is exactly one JSON object, NULL for any other text."""
+    # As the only element of an array, an object can't have anything after it.
+    whole = F.from_json(
+        F.concat(F.lit("["), raw, F.lit("]")),
+        f"ARRAY<STRUCT<{fields}>>",
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
+    )
+    one = (F.size(whole) == 1) & F.ltrim(raw).startswith("{")
+    return F.when(F.coalesce(one, F.lit(False)), F.get(whole, F.lit(0)))
+
+
+def parse_message(line: Column | str) -> Column:
+    """A feed line as a struct of id, created_at, user_id, screen_name, lang and text.
+
+    NULL unless the line is one JSON object with a ``text``.
+    """
+    found = json_object(
+        _col(line), "id: LONG, created_at_ms: LONG, user: STRUCT<id: LONG, screen_name: STRING>, lang: STRING, text: STRING"
+    )
+    message = F.struct(
+        found["id"].alias("id"),
+        F.timestamp_millis(found["created_at_ms"]).alias("created_at"),
+        found["user"]["id"].alias("user_id"),
+        found["user"]["screen_name"].alias("screen_name"),
+        found["lang"].alias("lang"),
+        found["text"].alias("text"),
+    )
+    return F.when(found["text"].isNotNull(), message)
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Parse a JSON message into ``struct<text string, _invalid string>``.
 
@@ -40,17 +71,8 @@ def parse_payload(payload: Column | str) -> Column:
     The struct itself is NULL for an empty payload.
     """
     raw = _col(payload)
-    # As the only element of an array, an object can't have anything after it.
-    whole = F.from_json(
-        F.concat(F.lit("["), raw, F.lit("]")),
-        "ARRAY<STRUCT<text: STRING>>",
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
-    )
-    one = (F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull() & F.ltrim(raw).startswith("{")
-    valid = F.coalesce(one, F.lit(False))
-    parsed = F.struct(
-        F.when(valid, F.get(whole, F.lit(0))["text"]).alias("text"), F.when(~valid, raw).alias("_invalid")
-    )
+    found = json_object(raw, "text: STRING")
+    parsed = F.struct(found["text"].alias("text"), F.when(found.isNull(), raw).alias("_invalid"))
     return F.when(F.length(F.trim(raw)) > 0, parsed)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.operators.components import connected_components
 from meridian.operators.pagerank import (
     STATE_VERSION,
     PageRankResult,
@@ -54,6 +55,22 @@ def resolve_links(vertices: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def group_weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, component, size)``: the cluster of each group, links followed in both directions.
+
+    ``component`` is the smallest group id in the cluster and ``size`` its number of
+    groups. A group without links to others is a cluster of its own.
+    """
+    vertices = vertices_of(interest_groups(spark, tables_dir))
+    links = resolve_links(vertices, group_links(spark, tables_dir))
+    found = connected_components(spark, links.select(F.col("group1").alias("a"), F.col("group2").alias("b")))
+    placed = vertices.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
+    sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return placed.join(sizes, "component").select("id", "component", "size")
+
+
 def as_edges(links: DataFrame) -> DataFrame:
     return links.select(F.col("group1").alias("src"), F.col("group2").alias("dst"))
 

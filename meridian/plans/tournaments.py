@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import lenient_int
+from meridian.functions.text import split_keep_empty, token
 from meridian.operators.tables import top_k
 from meridian.session import fresh_dir, table_path
 from meridian.sources.csv import csv_from_lines, csv_from_lines_drop_malformed
@@ -125,6 +126,35 @@ def tournament_table_load(
     return table
 
 
+def tournament_strict_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(line_id, field, value)``: the goal and match counts that are no integers and stop the load.
+
+    Only if there are none is the export written to ``<out>/table``, with both counts as
+    64-bit integers; otherwise an earlier table stays as it is. The text ``NULL`` is a
+    missing goal count. A number that 64 bits can't hold stops the load too.
+    """
+    out = out_dir or fresh_dir(spark, "tournament_strict_load")
+    fields = split_keep_empty("line", ",")
+    rows = export_rows(spark, tables_dir).select(
+        "line_id", *(token(fields, i).alias(name) for i, name in enumerate(EXPORT_COLUMNS))
+    )
+    counts = ("goals_scored", "matches_played")
+
+    def unless_good(name: str):
+        value = F.col(name)
+        good = value.rlike(r"^\s*[+-]?[0-9]+\s*$") & value.try_cast("long").isNotNull()
+        if name == "goals_scored":
+            good = good | (value == "NULL")
+        return F.when(~F.coalesce(good, F.lit(False)), F.struct(F.lit(name).alias("field"), value.alias("value")))
+
+    found = rows.select("line_id", F.explode(F.array(*map(unless_good, counts))).alias("bad"))
+    write_table(found.where("bad is not null").select("line_id", "bad.*"), f"{out}/stopped_by")
+    stopped_by = read_table(spark, f"{out}/stopped_by")
+    if stopped_by.isEmpty():
+        write_table(rows.withColumns({name: F.col(name).try_cast("long") for name in counts}), f"{out}/table")
+    return stopped_by
+
+
 def _later_nonempty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines after the first one (the header), empty lines skipped."""
     lines = tournament_lines(spark, tables_dir)
@@ -145,6 +175,14 @@ def tournament_csv_drop_malformed(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # DuckDB statements computing the same results; the tests compare with them.
+TOURNAMENT_STRICT_LOAD_SQL = f"""
+WITH r AS (SELECT line_id, string_split(line, ',') AS f FROM tournament_lines WHERE line <> '{EXPORT_HEADER}'),
+v AS (SELECT line_id, 'goals_scored' AS field, f[7] AS value FROM r
+      UNION ALL SELECT line_id, 'matches_played', f[9] FROM r)
+SELECT * FROM v WHERE value IS NULL OR NOT (
+  regexp_full_match(value, '\\s*[+-]?[0-9]+\\s*') OR (field = 'goals_scored' AND value = 'NULL'))
+"""
+
 _LI = (
     "CASE WHEN regexp_matches({c}, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$') "
     "THEN TRY_CAST(regexp_extract({c}, '^\\s*([+-]?\\d+)', 1) AS INTEGER) END"

@@ -126,3 +126,24 @@ def test_parse_edge_lines_can_fail(spark):
     edges, _ = parse_edge_lines(lines, on_error="fail")
     with pytest.raises(PySparkException):
         edges.collect()
+
+
+def test_preview_holds_the_top_words_of_the_batch(spark):
+    counts = streams.stream_batch_word_count(spark, FOLDER).orderBy(F.desc("n"), "word").limit(10)
+    preview = streams.stream_batch_preview(spark, FOLDER).orderBy(F.desc("n"), "word")
+    assert preview.count() == 10 and preview.collect() == counts.collect()
+
+
+def test_message_lines_are_loaded_once_across_restarts(spark, tmp_path):
+    # These feed lines are made up for the test; the last ones are broken on purpose.
+    good = '{"id": 1, "created_at_ms": 1500, "user": {"id": 7, "screen_name": "a"}, "lang": "en", "text": "x\\ny "}'
+    bad = ["", '{"id": 3}', '{"text": null}', '{"text": "cut', '{"text": "a"} more']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.txt").write_text("\n".join([good, '{"text": 5}', *bad]) + "\n")
+    for number in 2, 3:
+        rows = streams.load_message_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+        assert len(rows) == 2 * (number - 1)
+        (tmp_path / "in" / f"{number}.txt").write_text(good + '\n{"text": "b"}\n')
+    first = next(row for row in rows if row.id == 1)
+    assert (first.created_at.microsecond, first.user_id, first.screen_name, first.lang, first.text) == (500000, 7, "a", "en", "x\ny ")
+    assert sorted(row.value for row in spark.read.text(f"{tmp_path}/out/rejects").collect()) == sorted(bad)
