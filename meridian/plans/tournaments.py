@@ -107,7 +107,7 @@ def tournament_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def tournament_table_load(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, view: str | None = "tournaments"
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, view: str | None = "tournament_export"
 ) -> DataFrame:
     """Typed tournament table from the raw export.
 

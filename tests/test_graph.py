@@ -191,3 +191,13 @@ def test_pair_folding_matches_brute_force(spark, pairs):
     loops_free = {(s, t) for s, t in distinct if s != t}
     rec = sum(1 for s, t in loops_free if (t, s) in loops_free)
     assert (row.edges, row.reciprocal) == (len(loops_free), rec)
+
+
+def test_approximate_user_count_is_within_two_percent(spark):
+    from meridian.plans import friends
+    from tests.conftest import data_dir
+
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/friend_lines.parquet")
+    ends = lines.selectExpr("split(line, ' ', -1) AS t").where("size(t) >= 2").selectExpr("explode(slice(t, 1, 2)) AS id")
+    exact = ends.distinct().count()
+    assert abs(friends.approx_friend_user_count(spark, data_dir("sf0.01")).first()[0] - exact) <= 0.02 * exact
