@@ -46,7 +46,7 @@ FORMS = (
 )
 
 #: Runs that could be keys, and the entropy (bits) a window of WINDOW characters needs, by class.
-CANDIDATE = Form("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20, r"[0-9][A-Za-z+/_=-]{0,18}[0-9]")
+CANDIDATE = Form("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20, r"[A-Za-z0-9+/_=-]{20}")
 WINDOW = 20
 LIMITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.6, r"": 3.7}
 #: Forms that look random but aren't secret: numbers, ids with hyphens, paths, words joined by signs.
