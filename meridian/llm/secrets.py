@@ -49,12 +49,13 @@ FORMS = (
 CANDIDATE = Form("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20, r"[A-Za-z0-9+/_=-]{20}")
 WINDOW = 20
 LIMITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.6, r"": 3.7}
-#: Forms that look random but aren't secret: numbers, ids with hyphens, paths, words joined by signs.
+#: Forms that look random but aren't secret: numbers and ids with hyphens.
 ALLOWED = (
     r"^[0-9+/_=-]+$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"^[A-Za-z]*([-_/=+][A-Za-z]*)*[0-9]{0,4}$",
 )
+#: What lies between the signs of paths and joined words, which aren't secret either.
+WORD = r"^([A-Z]?[a-z]{0,15}|[A-Z]{1,16})$"
 
 
 def matches(text: Column, form: Form) -> Column:
@@ -136,7 +137,8 @@ def highest_entropy(value: Column) -> Column:
 
 def is_random(value: Column) -> Column:
     """Whether a candidate is more random than its class of characters allows."""
-    allowed = F.lit(False)
+    parts = F.split(F.regexp_replace(value, r"[0-9]{1,4}$", ""), "[-_/=+]")
+    allowed = F.forall(parts, lambda part: part.rlike(WORD))
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
     limit = F.coalesce(*(F.when(value.rlike(pattern), level) for pattern, level in LIMITS.items()))
