@@ -148,13 +148,16 @@ def is_random(value: Column) -> Column:
 def secret_spans(text: Column) -> Column:
     """All secrets of a text: an array of start, end, kind and value, by kind and start.
 
-    Random strings that overlap a known form are left out, as that is reported already.
+    A random string is left out if known forms cover all of it, as it is reported already.
     """
     known = F.concat(*(matches(text, form) for form in FORMS))
 
     def with_random(known: Column) -> Column:
-        overlaps = lambda span: F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        random = F.filter(matches(text, CANDIDATE), lambda span: ~overlaps(span) & is_random(span["value"]))
+        def covered(span: Column) -> Column:
+            further = lambda end, k: F.when(k["start"] <= end, F.greatest(end, k["end"])).otherwise(end)
+            return F.aggregate(F.array_sort(known), span["start"], further) >= span["end"]
+
+        random = F.filter(matches(text, CANDIDATE), lambda span: ~covered(span) & is_random(span["value"]))
         return F.concat(known, random)
 
     return bound(known, with_random)
