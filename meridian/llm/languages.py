@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ LETTER = re.compile(r"[^\W\d_]")
 ROUNDS = 12
 #: Runs overlap, so each tells about a third of what it would on its own.
 OVERLAP = 1 / 3
+#: Where a word starts to count as known, between even frequencies (0) and typical text of the language (1).
+KNOWN = 0.3
 
 
 def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +68,29 @@ class LanguageModel:
             chosen, shares, best = order[:size], found, value
         return {self.names[language]: float(share) for language, share in zip(chosen, shares)}
 
+    @cached_property
+    def limits(self) -> np.ndarray:
+        """For each language, the mean log-likelihood of its runs that a known word exceeds.
+
+        The background is a model in which all runs are equally frequent. A language
+        learned from little text is close to it, and so is its limit.
+        """
+        background = -np.log(len(self.logs))
+        return background + KNOWN * ((np.exp(self.logs) * self.logs).sum(axis=0) - background)
+
+    def knows(self, text: str | None) -> bool:
+        """Whether at least half of a text's words fit a known language, be it one or several.
+
+        Without any known language, every text with a letter fits.
+        """
+        if not text or not LETTER.search(text):
+            return False
+        if not self.names:
+            return True
+        places, starts = runs(text)
+        words = np.add.reduceat(self.logs[places] - self.limits, starts, axis=0)
+        return bool((words.max(axis=1) > 0).mean() >= 0.5)
+
 
 def _mixture(likely: np.ndarray) -> tuple[np.ndarray, float]:
     """Proportions of the columns that explain the rows best, and their log-likelihood."""
@@ -120,9 +146,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def texts_in_known_languages(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text holds a language, learned from the rows' own ``lang``.
+    """The rows of ``documents`` whose text is in known languages, learned from the rows' own ``lang``.
 
-    Null texts and texts without letters go.
+    Null texts and texts without letters go. If no row has a ``lang``, all others stay.
     """
-    model = learn_languages(documents)
-    return keep_texts(documents, lambda text: bool(model.proportions(text)))
+    return keep_texts(documents, learn_languages(documents).knows)
