@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators import graph
+from meridian.operators import graph, neighbours
 from meridian.operators.pagerank import STATE_VERSION, delta_pagerank
 from meridian.session import fresh_dir, resumable_dir, table_path
 from meridian.sources.edges import parse_edge_lines
+from meridian.sources.lines import read_text_lines
 from meridian.sources.sinks import read_table, write_single_text, write_table
 
 
@@ -120,6 +121,27 @@ def mutual_friends_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
 
 
+def friend_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(hops, pairs)``: about how many pairs of users are within one to six friendships of each other."""
+    return neighbours.separation(spark, friend_edges(spark, tables_dir))
+
+
+def edges_of_text(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """Parsed directed edges ``(src, dst)`` from a folder of text files, one edge per line."""
+    edges, _ = parse_edge_lines(read_text_lines(spark, lines_dir), line_col="value", id_col=None)
+    return edges
+
+
+def communities_of_text(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """``(id, community, size)``: the community of every linked user of an edge list in text files."""
+    return neighbours.communities(spark, edges_of_text(spark, lines_dir))
+
+
+def cores_of_text(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """``(id, core)``: how deep every linked user of an edge list in text files sits in its core."""
+    return neighbours.core_numbers(spark, edges_of_text(spark, lines_dir))
+
+
 def friend_edges_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``(src, dst, lines, reciprocal)``: a clean distinct directed edge table.
 
