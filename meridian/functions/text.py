@@ -63,6 +63,11 @@ def parse_message(line: Column | str) -> Column:
     return F.when(found["text"].isNotNull(), message)
 
 
+def author_id(payload: Column | str) -> Column:
+    """The integer ``id`` of a JSON message's ``user``, NULL when there is none."""
+    return json_object(_col(payload), "user: STRUCT<id: LONG>")["user"]["id"]
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Parse a JSON message into ``struct<text string, _invalid string>``.
 

@@ -6,7 +6,7 @@ text go through the lenient integer rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import lenient_int
@@ -26,6 +26,8 @@ EXPORT_COLUMNS = (
     "year", "host", "winner", "runners_up", "third", "fourth",
     "goals_scored", "qualified_teams", "matches_played", "attendance",
 )
+# Wide enough for any count of the export.
+COUNT_TYPE = "decimal(38,0)"
 # The two year lists of the finalists reports.
 FINALIST_YEARS = ("1930", "1950", "1966", "1974", "1978")
 FINALIST_YEARS_SQL_FORM = ("1930", "1950", "1970", "1990", "2010")
@@ -130,8 +132,9 @@ def tournament_strict_load(spark: SparkSession, tables_dir: str, out_dir: str |
     """``(line_id, field, value)``: the goal and match counts that are no integers and stop the load.
 
     Only if there are none is the export written to ``<out>/table``, with both counts as
-    64-bit integers; otherwise an earlier table stays as it is. The text ``NULL`` is a
-    missing goal count. A number that 64 bits can't hold stops the load too.
+    decimals without a fraction; otherwise an earlier table stays as it is. The text ``NULL``
+    is a missing goal count. A number of more than 38 digits, which no column can hold,
+    stops the load too.
     """
     out = out_dir or fresh_dir(spark, "tournament_strict_load")
     fields = split_keep_empty("line", ",")
@@ -142,7 +145,7 @@ def tournament_strict_load(spark: SparkSession, tables_dir: str, out_dir: str |
 
     def unless_good(name: str):
         value = F.col(name)
-        good = value.rlike(r"^\s*[+-]?[0-9]+\s*$") & value.try_cast("long").isNotNull()
+        good = value.rlike(r"^\s*[+-]?[0-9]+\s*$") & value.try_cast(COUNT_TYPE).isNotNull()
         if name == "goals_scored":
             good = good | (value == "NULL")
         return F.when(~F.coalesce(good, F.lit(False)), F.struct(F.lit(name).alias("field"), value.alias("value")))
@@ -151,10 +154,43 @@ def tournament_strict_load(spark: SparkSession, tables_dir: str, out_dir: str |
     write_table(found.where("bad is not null").select("line_id", "bad.*"), f"{out}/stopped_by")
     stopped_by = read_table(spark, f"{out}/stopped_by")
     if stopped_by.isEmpty():
-        write_table(rows.withColumns({name: F.col(name).try_cast("long") for name in counts}), f"{out}/table")
+        write_table(rows.withColumns({name: F.col(name).try_cast(COUNT_TYPE) for name in counts}), f"{out}/table")
     return stopped_by
 
 
+def tournament_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated matches, goals and attendance of each tournament beside the totals of its match records.
+
+    One row per tournament in either table: ``(tournament_id, stated_matches, found_matches,
+    stated_goals, found_goals, stated_attendance, found_attendance)``. Stated values are
+    NULL where the tournament is missing or the text is no number. Match rows with the same
+    ``match_id`` are one match; its unreadable values add nothing.
+    """
+
+    def people(text: str) -> Column:
+        return lenient_int(F.replace(F.col(text), F.lit("."), F.lit("")), "long")
+
+    stated = tournaments(spark, tables_dir).select(
+        "tournament_id",
+        lenient_int("matches_played", "long").alias("stated_matches"),
+        lenient_int("goals_scored", "long").alias("stated_goals"),
+        people("attendance").alias("stated_attendance"),
+    )
+    records = spark.read.parquet(table_path(tables_dir, "matches")).select(
+        "tournament_id",
+        "match_id",
+        *(F.coalesce(lenient_int(side, "long"), F.lit(0)).alias(side) for side in ("home_goals", "away_goals")),
+        people("attendance").alias("attendance"),
+    )
+    found = records.dropDuplicates(["match_id"]).groupBy("tournament_id").agg(
+        F.count("*").alias("found_matches"),
+        F.sum(F.col("home_goals") + F.col("away_goals")).alias("found_goals"),
+        F.sum("attendance").alias("found_attendance"),
+    )
+    columns = [f"{kind}_{what}" for what in ("matches", "goals", "attendance") for kind in ("stated", "found")]
+    return stated.join(found, "tournament_id", "full").na.fill(0, columns[1::2]).select("tournament_id", *columns)
+
+
 def _later_nonempty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines after the first one (the header), empty lines skipped."""
     lines = tournament_lines(spark, tables_dir)
@@ -188,6 +224,19 @@ _LI = (
     "THEN TRY_CAST(regexp_extract({c}, '^\\s*([+-]?\\d+)', 1) AS INTEGER) END"
 )
 
+_LONG = _LI.replace("INTEGER", "BIGINT")
+
+TOURNAMENT_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT tournament_id, {_LONG.format(c='matches_played')} AS stated_matches, {_LONG.format(c='goals_scored')} AS stated_goals,
+                  {_LONG.format(c="replace(attendance, '.', '')")} AS stated_attendance FROM tournaments),
+m AS (SELECT DISTINCT match_id, tournament_id, home_goals, away_goals, attendance FROM matches),
+f AS (SELECT tournament_id, count(*) AS n, sum(coalesce({_LONG.format(c='home_goals')}, 0) + coalesce({_LONG.format(c='away_goals')}, 0)) AS goals,
+             sum({_LONG.format(c="replace(attendance, '.', '')")}) AS people FROM m GROUP BY tournament_id)
+SELECT tournament_id, stated_matches, coalesce(n, 0) AS found_matches, stated_goals, CAST(coalesce(goals, 0) AS BIGINT) AS found_goals,
+       stated_attendance, CAST(coalesce(people, 0) AS BIGINT) AS found_attendance
+FROM s FULL JOIN f USING (tournament_id)
+"""
+
 TOP_SCORING_HOSTS_SQL = f"""
 WITH t AS (SELECT tournament_id, host, {_LI.format(c='goals_scored')} AS goals_scored FROM tournaments)
 SELECT CAST(row_number() OVER (ORDER BY goals_scored DESC, tournament_id) AS INTEGER) AS rank,

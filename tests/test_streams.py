@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators.words import keyword_messages, texts, word_count
 from meridian.plans import messages, streams
 from meridian.session import fresh_dir
 from meridian.streaming import jobs
+from meridian.streaming.state import StateTable
 from tests.conftest import data_dir
 
 FOLDER = data_dir("sf0.001")
@@ -58,7 +63,7 @@ def test_running_totals_survive_restart(spark):
     def run_once():
         stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
         jobs.start_running_word_totals(stream, f"{run}/out", f"{run}/ckpt", available_now=True).awaitTermination()
-        return counts(jobs.current_counts(spark, f"{run}/out", ["word"], "word STRING, n BIGINT"))
+        return counts(jobs.word_totals(f"{run}/out").latest(spark))
 
     halves[0].coalesce(1).write.mode("append").parquet(inbox)
     assert run_once() == counts(word_count(texts(halves[0])))
@@ -117,7 +122,6 @@ def test_batch_preview_keeps_top_rows(spark):
 
 
 def test_parse_edge_lines_can_fail(spark):
-    import pytest
     from pyspark.errors import PySparkException
 
     from meridian.sources.edges import parse_edge_lines
@@ -147,3 +151,96 @@ def test_message_lines_are_loaded_once_across_restarts(spark, tmp_path):
     first = next(row for row in rows if row.id == 1)
     assert (first.created_at.microsecond, first.user_id, first.screen_name, first.lang, first.text) == (500000, 7, "a", "en", "x\ny ")
     assert sorted(row.value for row in spark.read.text(f"{tmp_path}/out/rejects").collect()) == sorted(bad)
+
+
+@pytest.fixture(scope="module")
+def feed(spark):
+    """Made-up messages in random order, with redeliveries and silences around 30 minutes."""
+    rng = random.Random(11)
+    start, rows = dt.datetime(2024, 5, 1), []
+    for number in range(400):
+        author, at = rng.randrange(6), start + dt.timedelta(seconds=rng.choice([0, 1800, 1801, 3600]) * rng.randrange(12) + rng.randrange(3))
+        payload = json.dumps({"id": number % 350, "user": {"id": author}, "text": f"t{number % 350}"})
+        rows += [(number % 350, at + dt.timedelta(minutes=n), payload) for n in range(1 + number % 2)]
+    gone = [(1000 + n, start, json.dumps({"delete": {"status": {"id": n}}})) for n in range(0, 350, 7)]
+    odd = [(2000, start, ""), (2001, start, "{"), (2002, start, '{"user": {"id": null}, "id": 5}')]
+    rows += gone + odd
+    rng.shuffle(rows)
+    return spark.createDataFrame(rows, jobs.DEDUP_COLUMNS), rows
+
+
+@pytest.fixture(scope="module", params=[1, 7])
+def batches(request, spark, feed):
+    """Runs a stream job on the feed in a number of micro-batches, stopping and starting again for each."""
+    table, rows = feed
+
+    def run(start, **options):
+        inbox, out = fresh_dir(spark, "inbox"), fresh_dir(spark, "job")
+        for part in range(request.param):
+            spark.createDataFrame(rows[part :: request.param], table.schema).coalesce(1).write.mode("append").parquet(inbox)
+            stream = spark.readStream.schema(table.schema).parquet(inbox)
+            start(stream, f"{out}/out", f"{out}/checkpoint", available_now=True, **options).awaitTermination()
+        return f"{out}/out"
+
+    return run
+
+
+def test_sessions_do_not_depend_on_delivery(spark, feed, batches):
+    arrivals: dict[int, list] = {}
+    for _, at, payload in feed[1]:
+        if '"user": {"id": ' in payload and "null" not in payload:
+            arrivals.setdefault(json.loads(payload)["user"]["id"], []).append(at)
+    expected = set()
+    for author, times in arrivals.items():
+        times.sort()
+        cuts = [0, *(n for n in range(1, len(times)) if times[n] - times[n - 1] > dt.timedelta(minutes=30)), len(times)]
+        expected |= {(author, times[a], times[b - 1], b - a) for a, b in zip(cuts, cuts[1:])}
+    assert len(expected) > 10
+    # Rows come in random order, so with a short lateness many come after their session was closed.
+    for lateness in ("1 day", "1 minute"):
+        out = batches(jobs.start_session_activity, lateness=lateness)
+        assert {tuple(row) for row in jobs.sessions(spark, out).collect()} == expected
+
+
+def test_dedup_writes_the_earliest_arrival_once(spark, feed, batches):
+    first = {}
+    for key, at, payload in feed[1]:
+        first[key] = min(first.get(key, (at, payload)), (at, payload))
+    out = batches(jobs.start_message_dedup, lateness="12 hours", horizon="2 days")
+    found = jobs.deduplicated(spark, out).collect()
+    assert {row.msg_id: (row.received_at, row.payload) for row in found} == first and len(found) == len(first)
+
+
+def test_waiting_messages_are_appended_when_the_watermark_passes(spark, feed):
+    inbox, out = fresh_dir(spark, "inbox"), fresh_dir(spark, "job")
+    day = dt.datetime(2024, 5, 1)
+    for hour in (0, 1, 3, 2, 30):
+        # Message 1 comes again in every batch.
+        rows = [(hour + 10, day + dt.timedelta(hours=hour), "x"), (1, day + dt.timedelta(hours=hour), str(hour))]
+        spark.createDataFrame(rows, jobs.DEDUP_COLUMNS).coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(jobs.DEDUP_COLUMNS).parquet(inbox)
+        jobs.start_message_dedup(stream, out, f"{out}-checkpoint", lateness="2 hours", available_now=True).awaitTermination()
+    written = spark.read.parquet(f"{out}/messages").orderBy("msg_id").collect()
+    assert [(row.msg_id, row.payload) for row in written] == [(1, "0"), (10, "x"), (11, "x"), (12, "x"), (13, "x")]
+    # Only what came within the last day is remembered.
+    assert {row.msg_id for row in jobs._seen_ids(out).latest(spark).collect()} == {40}
+
+
+def test_deleted_messages_leave_the_live_table(spark, feed, batches):
+    messages = {}
+    for key, at, payload in feed[1]:
+        if key < 350 and key % 7:
+            messages[key] = min(messages.get(key, (at, f"t{key}")), (at, f"t{key}"))
+    found = jobs.live_messages(spark, batches(jobs.start_live_messages)).collect()
+    assert {row.id: (row.received_at, row.text) for row in found} == messages and len(found) == len(messages)
+
+
+def test_state_versions(spark, tmp_path):
+    table = StateTable(str(tmp_path), "n LONG")
+    assert table.latest(spark).count() == 0
+    for batch in (0, 1, 2, 3, 3, 4):
+        before = table.before(spark, batch)
+        table.replace(before.unionByName(spark.range(batch, batch + 1).toDF("n")), batch)
+    assert sorted(row.n for row in table.latest(spark).collect()) == [0, 1, 2, 3, 4]
+    with pytest.raises(FileNotFoundError):
+        table.before(spark, 7)

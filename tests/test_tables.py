@@ -184,14 +184,14 @@ def test_match_loader_renames_and_types(spark, tmp_path):
 def test_strict_load_keeps_the_earlier_table_when_a_value_is_bad(spark, tmp_path):
     from meridian.plans.tournaments import EXPORT_HEADER, tournament_strict_load
 
-    good = ["1930,A,A,B,C,D, 70 ,13,18,1.0", "1934,A,A,B,C,D,NULL,16,+17,1.0"]
+    good = ["1930,A,A,B,C,D, 70 ,13,18,1.0", "1934,A,A,B,C,D,NULL,16,+17,1.0", f"1938,A,A,B,C,D,-0,16,{10**30},1.0"]
     for name, lines in {"good": good, "bad": [*good, "1938,A,A,B,C,D,22.0,16", ""]}.items():
         rows = spark.createDataFrame(list(enumerate([EXPORT_HEADER, *lines])), "line_id long, line string")
         rows.write.parquet(f"{tmp_path}/{name}/tournament_lines.parquet")
     assert tournament_strict_load(spark, f"{tmp_path}/good", f"{tmp_path}/out").collect() == []
     stopped_by = {tuple(row) for row in tournament_strict_load(spark, f"{tmp_path}/bad", f"{tmp_path}/out").collect()}
     assert stopped_by == {
-        (3, "goals_scored", "22.0"), (3, "matches_played", None), (4, "goals_scored", None), (4, "matches_played", None),
+        (4, "goals_scored", "22.0"), (4, "matches_played", None), (5, "goals_scored", None), (5, "matches_played", None),
     }
     table = spark.read.parquet(f"{tmp_path}/out/table")
-    assert {(row.goals_scored, row.matches_played) for row in table.collect()} == {(70, 18), (None, 17)}
+    assert {(row.goals_scored, row.matches_played) for row in table.collect()} == {(70, 18), (None, 17), (0, 10**30)}
