@@ -26,7 +26,8 @@ from meridian.session import table_path
 
 TABLE = 1 << 15
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and signs such as ² or ½, which are none.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 ROUNDS = 12
 #: Runs overlap, so each tells about a third of what it would on its own.
 OVERLAP = 1 / 3
@@ -34,6 +35,11 @@ OVERLAP = 1 / 3
 KNOWN = 0.3
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script."""
+    return any(found.group().isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Table places of all three-byte runs in words, and where each word's runs start."""
     data = np.frombuffer(b" " + text.encode() + b" ", np.uint8)
@@ -53,7 +59,7 @@ class LanguageModel:
 
     def proportions(self, text: str | None) -> dict[str, float]:
         """Share of each language that a text holds; empty for a text without letters."""
-        if not text or not self.names or not LETTER.search(text):
+        if not text or not self.names or not has_letter(text):
             return {}
         places, starts = runs(text)
         words = np.add.reduceat(self.logs[places], starts, axis=0) * OVERLAP
@@ -83,7 +89,7 @@ class LanguageModel:
 
         Without any known language, every text with a letter fits.
         """
-        if not text or not LETTER.search(text):
+        if not text or not has_letter(text):
             return False
         if not self.names:
             return True

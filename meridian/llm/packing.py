@@ -1,23 +1,24 @@
 """Best-fit packing of token sequences, in bulk-synchronous rounds.
 
-Training wants sequences of one fixed length, filled with whole documents. The
-packer range-sorts the pieces of all documents by length and gives each its rank
-among pieces of equal length; open sequences have ranks among those with an equal
-gap. Each round takes the longest waiting pieces and sweeps over the sizes: every
-length takes its successor, the smallest gap that holds it, and ranks decide who
-gets which sequence when many compete. What finds no gap opens new sequences.
-Then the gaps are updated and the next round starts.
-
-A sweep needs only the number of pieces and gaps of each size, so at most
-``capacity`` numbers reach Spark's driver. Pieces and sequences stay in tables and
-meet in a join on unique keys, so equal lengths never gather in one task. Each
-round is written to the checkpoint folder: a lost executor repeats one step.
+Training wants sequences of one fixed length, filled with whole documents. The pieces of
+all documents are sorted by length in ranges, which gives each its rank among the pieces
+of equal length. Then there is a round for each length, from the longest on: all its
+pieces sweep over the gaps of the open sequences at once, each taking its successor, the
+smallest gap that holds it, and ranks decide who gets which when many compete. What finds
+no gap opens new sequences. The gaps are updated, and the next length follows. That packs
+as tightly as placing the pieces one by one, longest first.
+
+A round only needs to know how many pieces and gaps of each size there are. Sequences with
+the same history have consecutive numbers, so they are kept as runs, a few thousand at
+most for any number of pieces, and the rounds take no time on the cluster. Their decisions
+say for each range of ranks which sequences it fills; the tasks that hold the pieces look
+them up there, so equal lengths never gather in one task.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,6 @@ from meridian.session import fresh_dir, table_path
 
 CAPACITY = 2048
 END_ID = 0
-#: Each round handles lengths down to this share of the round before.
-SHRINK = 0.75
 SALTS = 256
 
 PIECES = pa.schema(
@@ -64,68 +63,47 @@ def document_pieces(documents: DataFrame, definition: str, capacity: int = CAPAC
     return per_text(documents, rows, PIECES)
 
 
-@dataclass
-class Sweep:
-    """What one round decides, as ranges of ranks; ``each``: pieces per sequence."""
+#: For a range of places in the order of all pieces: first place, length, pieces in each
+#: sequence, first sequence, and the gap that these had before.
+Decision = tuple[int, int, int, int, int]
 
-    #: length, first, last, each, gap, gap_first: pieces that go into open sequences.
-    fills: list[tuple] = field(default_factory=list)
-    #: gap, first, last, new_gap, new_first: where open sequences stand afterwards.
-    moves: list[tuple] = field(default_factory=list)
-    #: length, first, last, each, first_id, new_gap, new_first: pieces that open sequences.
-    opens: list[tuple] = field(default_factory=list)
 
-
-def _runs(count: int, each: int) -> list[tuple[int, int, int]]:
-    """(first sequence, sequences, pieces in each) for ``count`` pieces: full ones, then a rest."""
-    full, rest = divmod(count, each)
-    return [(0, full, each)] * bool(full) + [(full, 1, rest)] * bool(rest)
-
-
-def sweep(lengths: dict[int, int], gaps: np.ndarray, capacity: int, next_id: int) -> tuple[Sweep, np.ndarray, int]:
-    """Match pieces, counted by length, with open sequences, counted by gap.
-
-    Longer pieces choose first, and each sequence is chosen once. Returns the
-    decisions, the new counts of gaps and the next unused sequence id.
-    """
-    out, used, after = Sweep(), np.zeros_like(gaps), np.zeros_like(gaps)
+def best_fit(lengths: dict[int, int], capacity: int) -> list[Decision]:
+    """Pack pieces, counted by length: the decisions of all rounds, in order of places."""
+    runs: dict[int, list[tuple[int, int]]] = {}  # gap: (first sequence, sequences)
+    decisions, place, unused = [], 0, 0
     for length in sorted(lengths, reverse=True):
-        first, left = 0, lengths[length]
-        for gap in length + np.flatnonzero((gaps - used)[length:]):
+        left, moved = lengths[length], []
+
+        def fill(gap: int, first: int, sequences: int) -> None:
+            """Put pieces into a run: as many as fit into each sequence, the rest into one more."""
+            nonlocal place, left
+            each = gap // length
+            full = min(sequences, left // each)
+            rest = left - full * each if full < sequences else 0
+            for start, count, pieces in ((first, full, each), (first + full, min(rest, 1), rest)):
+                if count:
+                    decisions.append((place, length, pieces, start, gap))
+                    moved.append((gap - pieces * length, start, count))
+                    place += count * pieces
+                    left -= count * pieces
+            if untouched := sequences - full - min(rest, 1):
+                moved.append((gap, first + full + min(rest, 1), untouched))
+
+        for gap in sorted(gap for gap in runs if gap >= length):
+            while left and runs[gap]:
+                fill(gap, *runs[gap].pop())
             if not left:
                 break
-            gap, each = int(gap), int(gap) // length
-            take = min(left, int(gaps[gap] - used[gap]) * each)
-            for skip, sequences, pieces in _runs(take, each):
-                begin, new_gap = int(used[gap]), gap - pieces * length
-                start = first + skip * each
-                out.fills.append((length, start, start + sequences * pieces, pieces, gap, begin))
-                out.moves.append((gap, begin, begin + sequences, new_gap, int(after[new_gap])))
-                after[new_gap] += sequences
-                used[gap] += sequences
-            first, left = first + take, left - take
-        each = capacity // length
-        for skip, sequences, pieces in _runs(left, each):
-            new_gap, start = capacity - pieces * length, first + skip * each
-            out.opens.append((length, start, start + sequences * pieces, pieces, next_id, new_gap, int(after[new_gap])))
-            after[new_gap] += sequences
-            next_id += sequences
-    for gap in np.flatnonzero(gaps - used):
-        gap = int(gap)
-        out.moves.append((gap, int(used[gap]), int(gaps[gap]), gap, int(after[gap])))
-        after[gap] += gaps[gap] - used[gap]
-    out.moves = [move for move in out.moves if move[3]]
-    after[0] = 0
-    return out, after, next_id
-
-
-def _rounds(capacity: int, shrink: float) -> list[int]:
-    """The shortest length that each round handles."""
-    floors = [capacity]
-    while floors[-1] > 1:
-        lower = int(floors[-1] * shrink)
-        floors.append(lower if lower > 8 else 1)
-    return floors[1:] or [1]
+        if left:
+            needed = -(-left // (capacity // length))
+            fill(capacity, unused, needed)
+            unused += needed
+        for gap, first, sequences in moved:
+            if gap:
+                runs.setdefault(gap, []).append((first, sequences))
+        runs = {gap: found for gap, found in runs.items() if found}
+    return decisions
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
@@ -150,11 +128,7 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(rows, ", ".join(f"{name} long" for name in columns.split())))
-
-
-def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY, shrink: float = SHRINK) -> DataFrame:
+def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Put every piece into a sequence of at most ``capacity`` tokens.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``) and may
@@ -163,67 +137,27 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY, shrin
     each is packed. No rows give an empty result.
     """
     work = fresh_dir(spark, "packing")
-    floors = _rounds(capacity, shrink)
     pieces.write.parquet(f"{work}/pieces")
-    pieces = spark.read.parquet(f"{work}/pieces")
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    round_of = F.coalesce(*(F.when(F.col("length") >= floor, number) for number, floor in enumerate(floors)))
-    _ranked(pieces).withColumn("round", round_of).write.partitionBy("round").parquet(f"{work}/ranked")
-    ranked_schema = StructType([*pieces.schema, StructField("rank", LongType())])
+    pieces = spark.read.schema(pieces.schema).parquet(f"{work}/pieces")
+    lengths = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     result = StructType([*pieces.schema, *(StructField(name, LongType()) for name in ("sequence_id", "offset"))])
-    open_sequences, gaps, next_id, placed = None, np.zeros(capacity + 1, np.int64), 0, []
-    ceiling = capacity + 1
-    for number, floor in enumerate(floors):
-        lengths = {length: n for length, n in counts.items() if floor <= length < ceiling}
-        ceiling = floor
-        if not lengths:
-            continue
-        plan, gaps, next_id = sweep(lengths, gaps, capacity, next_id)
-        waiting = spark.read.schema(ranked_schema).parquet(f"{work}/ranked/round={number}")
-        done, states = [], []
-        in_range = (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
-        nth, slot = F.expr("(rank - first) div each"), F.expr("(rank - first) % each")
-        if plan.opens:
-            ranges = _table(spark, plan.opens, "length first last each first_id new_gap new_first")
-            opened = waiting.join(ranges, "length").where(in_range)
-            opened = opened.withColumns({"sequence_id": F.col("first_id") + nth, "offset": slot * F.col("length")})
-            done.append(opened.select(*pieces.columns, "sequence_id", "offset"))
-            states.append(
-                opened.where((F.col("offset") == 0) & (F.col("new_gap") > 0)).select(
-                    "sequence_id", F.col("new_gap").alias("gap"), (F.col("new_first") + nth).alias("gap_rank")
-                )
-            )
-        if plan.fills:
-            ranges = _table(spark, plan.fills, "length first last each gap gap_first")
-            filled = waiting.join(ranges, "length").where(in_range)
-            filled = filled.withColumns(
-                {"gap_rank": F.col("gap_first") + nth, "offset": capacity - F.col("gap") + slot * F.col("length")}
-            )
-            done.append(filled.join(open_sequences, ["gap", "gap_rank"]).select(*pieces.columns, "sequence_id", "offset"))
-        if plan.moves:
-            ranges = _table(spark, plan.moves, "gap first last new_gap new_first")
-            in_gap = (F.col("gap_rank") >= F.col("first")) & (F.col("gap_rank") < F.col("last"))
-            moved = open_sequences.join(ranges, "gap").where(in_gap)
-            states.append(
-                moved.select(
-                    "sequence_id",
-                    F.col("new_gap").alias("gap"),
-                    (F.col("new_first") + F.col("gap_rank") - F.col("first")).alias("gap_rank"),
-                )
-            )
-        placed.append(f"{work}/placed/{number}")
-        _union(done).write.parquet(placed[-1])
-        if states and floor > 1:
-            _union(states).write.parquet(f"{work}/open/{number}")
-            open_sequences = spark.read.schema("sequence_id long, gap long, gap_rank long").parquet(f"{work}/open/{number}")
-    return spark.read.schema(result).parquet(*placed) if placed else spark.createDataFrame([], result)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    first, *rest = parts
-    for part in rest:
-        first = first.unionByName(part)
-    return first
+    if not lengths:
+        return spark.createDataFrame([], result)
+    decisions = np.array(best_fit(lengths, capacity), np.int64)
+    firsts, place = np.zeros(capacity + 1, np.int64), 0
+    for length in sorted(lengths, reverse=True):
+        firsts[length], place = place, place + lengths[length]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, rank = (batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("length", "rank"))
+            places = firsts[length] + rank
+            first, _, each, sequence, gap = decisions[np.searchsorted(decisions[:, 0], places, side="right") - 1].T
+            nth, slot = np.divmod(places - first, each)
+            columns = [*batch.columns[:-1], pa.array(sequence + nth), pa.array(capacity - gap + slot * length)]
+            yield pa.RecordBatch.from_arrays(columns, names=result.names)
+
+    return _ranked(pieces).select(*pieces.columns, "rank").mapInArrow(run, result)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -154,8 +154,12 @@ def surface_rules(of: Measures) -> list[Rule]:
 
 
 def order_rules(documents: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejections per second, measured on a sample of at most ``rows`` documents."""
-    sample = documents.limit(rows).persist()
+    """``rules`` by rejections per second, measured on a random sample of about ``rows`` documents.
+
+    Only the sample is moved, to one partition, so that times compare.
+    """
+    share = min(1.0, rows / max(documents.count(), 1))
+    sample = documents.sample(share, seed=1).repartition(1).persist()
     sample.count()
 
     def worth(rule: Rule) -> float:

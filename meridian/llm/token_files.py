@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.llm.batches import record_batches
@@ -165,6 +165,14 @@ def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
     records.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
+def file_order(path: str) -> list[Column]:
+    """The order in which files were written: by the numbers of the task and of its file.
+
+    Names don't sort that way, as from 100,000 tasks on they differ in length.
+    """
+    return [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in (r"part-(\d+)[^/]*$", r"-c(\d+)[^-/]*$")]
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a folder of token files: doc_id, start, n_tokens, ids_crc32.
 
@@ -193,7 +201,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     index = fresh_dir(spark, "token-index")
     found.write.parquet(index)
     found = spark.read.parquet(index)
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_order("file")).rowsBetween(Window.unboundedPreceding, -1)
     totals = found.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     firsts = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
     return found.join(firsts, "file").select(

@@ -124,7 +124,11 @@ class WordCodec(dict):
 
 
 def frequent_words(documents: DataFrame, definition: str, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent words of all whole texts; ties go by spelling."""
+    """The most frequent words of all whole texts, up to ``most``, without those that occur once.
+
+    Words are taken by classes of frequency, each within 5 %, so the class that would not
+    fit any more is left out whole, and no more than the result ever reaches the driver.
+    """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +150,16 @@ def frequent_words(documents: DataFrame, definition: str, most: int = LEXICON_WO
         yield from counted()
 
     counted = documents.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+    path = fresh_dir(documents.sparkSession, "word-counts")
+    counted.where("n > 1").select("word", F.floor(F.log2("n") * 16).alias("class")).write.parquet(path)
+    counted = documents.sparkSession.read.schema("word string, class long").parquet(path)
+    taken, least = 0, None
+    for row in sorted(counted.groupBy("class").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["class"]
+    return [row["word"] for row in counted.where(F.col("class") >= least).collect()] if least is not None else []
 
 
 def publish_lexicon(spark: SparkSession, words: list[str], definition: str) -> str:
