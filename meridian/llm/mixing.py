@@ -136,7 +136,7 @@ def mix(
         ranked = tables.keep(ranked.withColumns({"words": F.when(chosen, F.col("size")).otherwise(0), **once_more}).drop("total"))
         if ranked.isEmpty():
             break
-        used = ranked.groupBy("source").agg(F.sum("words").alias("used"))
+        used = tables.keep(ranked.groupBy("source").agg(F.sum("words").alias("used")))
         waiting = ranked.join(used, "source").withColumn("gap", F.col("gap") - F.col("used")).drop("words", "used")
     mixed = done[0]
     for rows in done[1:]:
