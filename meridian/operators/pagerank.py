@@ -30,7 +30,6 @@ source with a third of all edges still splits evenly across tasks.
 from __future__ import annotations
 
 import hashlib
-import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -38,6 +37,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from meridian.claims import Claim
 from meridian.session import fresh_dir, path_exists, write_bytes
 
 _DONE = "_SUCCESS"
@@ -45,9 +45,6 @@ _FINISHED = "finished"
 # Version of the stored rounds (layout and rule); part of resumable folder
 # names, so state written under another version is never picked up.
 STATE_VERSION = 2
-# Work folders in use by a run of this process.
-_ACTIVE: set[str] = set()
-_ACTIVE_LOCK = threading.Lock()
 
 
 @dataclass
@@ -100,26 +97,19 @@ def delta_pagerank(
 
     With ``work_dir``, a run that was stopped part-way on the same vertices and
     edges continues from its last round. Other input, or a run that finished
-    before, starts from the beginning.
+    before, starts from the beginning, and so does a run on a graph that another
+    application is working on.
     """
-    if work_dir:
-        work_dir = _unfinished_run(spark, f"{work_dir}/{_content(vertices, edges)}")
-    else:
-        work_dir = fresh_dir(spark, "pagerank")
-    with _ACTIVE_LOCK:
-        if work_dir in _ACTIVE:
-            # Another thread is running in this folder: do not share it.
-            work_dir = fresh_dir(spark, "pagerank")
-        _ACTIVE.add(work_dir)
+    base = f"{work_dir}/{_content(vertices, edges)}" if work_dir else fresh_dir(spark, "pagerank")
+    work_dir, claim = _claimed_run(spark, base)
     try:
         result = _run_rounds(
-            spark, vertices, edges, reset, tol, max_rounds, normalize, work_dir, rows_per_partition
+            spark, vertices, edges, reset, tol, max_rounds, normalize, work_dir, rows_per_partition, claim
         )
         write_bytes(spark, f"{work_dir}/{_FINISHED}", b"")
         return result
     finally:
-        with _ACTIVE_LOCK:
-            _ACTIVE.discard(work_dir)
+        claim.release()
 
 
 def _content(vertices: DataFrame, edges: DataFrame) -> str:
@@ -131,12 +121,14 @@ def _content(vertices: DataFrame, edges: DataFrame) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
-def _unfinished_run(spark: SparkSession, folder: str) -> str:
-    """The first run below ``folder`` that has not finished; a new one if all have."""
+def _claimed_run(spark: SparkSession, folder: str) -> tuple[str, Claim]:
+    """The first run below ``folder`` that has neither finished nor is at work elsewhere."""
     number = 0
-    while path_exists(spark, f"{folder}/{number}/{_FINISHED}"):
+    while True:
+        run = f"{folder}/{number}"
+        if not path_exists(spark, f"{run}/{_FINISHED}") and (claim := Claim.take(spark, run)):
+            return run, claim
         number += 1
-    return f"{folder}/{number}"
 
 
 def _run_rounds(
@@ -149,6 +141,7 @@ def _run_rounds(
     normalize: bool,
     work_dir: str,
     rows_per_partition: int,
+    claim: Claim,
 ) -> PageRankResult:
     edges_path = f"{work_dir}/edges"
     if not path_exists(spark, f"{edges_path}/{_DONE}"):
@@ -241,6 +234,7 @@ def _run_rounds(
                 F.count(F.lit(1)).alias("rows"),
                 F.count(F.when(F.col("delta") > tol, 1)).alias("senders"),
             )
+            claim.check()
             received.write.mode("overwrite").parquet(_round_path(work_dir, k + 1))
             rows, senders_left = seen.get["rows"], seen.get["senders"]
             k += 1

@@ -71,11 +71,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small new file to any file system that Spark can reach."""
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(sc._jsc.hadoopConfiguration()).create(p, False)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime() / 1000
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = False) -> None:
+    """Write a small file to any file system that Spark can reach; without ``overwrite``, only a new one."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(sc._jsc.hadoopConfiguration()).create(p, overwrite)
     try:
         out.write(data)
     finally:
