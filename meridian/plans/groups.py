@@ -19,7 +19,7 @@ from meridian.operators.pagerank import (
     edge_weights,
     normalize_ranks,
 )
-from meridian.session import fresh_dir, resumable_dir, table_path
+from meridian.session import fresh_dir, resumable_dir, stored, table_path
 from meridian.sources.sinks import read_table, write_table
 
 LINK_COLUMNS = ("group1", "group2", "shared_members")
@@ -176,42 +176,35 @@ def group_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def capped_graph_reports(
+def capped_graph(
     spark: SparkSession, tables_dir: str, max_groups: int = 100, max_links: int = 500
 ) -> tuple[DataFrame, DataFrame]:
-    """Ranks ``(id, pagerank)`` and weighted links of a small capped graph.
+    """Vertices and links of a small capped graph, stored so that several reports can read them.
 
     Vertices come from the first ``max_groups`` group rows in ascending order
     of all columns (nulls first), edges from the first ``max_links`` links in
     ascending ``(group1, group2, shared_members)``; both are deduplicated and
     edges are kept only when both ends are vertices. The ordered limits are
-    top-k selections, not full sorts. Both reports read one cached graph.
+    top-k selections, not full sorts.
     """
     groups = interest_groups(spark, tables_dir)
     first_groups = groups.orderBy(*[F.asc_nulls_first(c) for c in groups.columns]).limit(max_groups)
-    vertices = vertices_of(first_groups.distinct()).cache()
+    vertices = stored(vertices_of(first_groups.distinct()), "capped_groups")
     links = group_links(spark, tables_dir).select(*LINK_COLUMNS)
     first_links = links.orderBy(*[F.asc_nulls_first(c) for c in LINK_COLUMNS]).limit(max_links)
-    kept = resolve_links(vertices, first_links).cache()
-    out = fresh_dir(spark, "group_graph_capped")
-    try:
-        write_table(delta_pagerank(spark, vertices, as_edges(kept)).ranks, f"{out}/ranks")
-        weighted = edge_weights(kept.withColumn("src", F.col("group1")))
-        write_table(weighted.select(*LINK_COLUMNS, "weight"), f"{out}/links")
-    finally:
-        vertices.unpersist()
-        kept.unpersist()
-    return read_table(spark, f"{out}/ranks"), read_table(spark, f"{out}/links")
+    return vertices, stored(resolve_links(vertices, first_links), "capped_links")
 
 
 def group_graph_capped_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, pagerank)`` over the first 100 groups and 500 links."""
-    return capped_graph_reports(spark, tables_dir)[0]
+    vertices, links = capped_graph(spark, tables_dir)
+    return delta_pagerank(spark, vertices, as_edges(links)).ranks
 
 
 def group_graph_capped_edge_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(group1, group2, shared_members, weight)`` of the links in the same graph."""
-    return capped_graph_reports(spark, tables_dir)[1]
+    _, links = capped_graph(spark, tables_dir)
+    return edge_weights(links.withColumn("src", F.col("group1"))).select(*LINK_COLUMNS, "weight")
 
 
 _GRAPH_SQL = """
