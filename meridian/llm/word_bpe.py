@@ -124,10 +124,10 @@ class WordCodec(dict):
 
 
 def frequent_words(documents: DataFrame, definition: str, most: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all whole texts, up to ``most``, without those that occur once.
+    """About the ``most`` frequent words of all whole texts, without those that occur once.
 
-    Words are taken by classes of frequency, each within 5 %, so the class that would not
-    fit any more is left out whole, and no more than the result ever reaches the driver.
+    Words are taken by classes of frequency, each within 5 %, and from the last class as
+    many as there is room for. So no more than the result ever reaches the driver.
     """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
@@ -153,13 +153,14 @@ def frequent_words(documents: DataFrame, definition: str, most: int = LEXICON_WO
     path = fresh_dir(documents.sparkSession, "word-counts")
     counted.where("n > 1").select("word", F.floor(F.log2("n") * 16).alias("class")).write.parquet(path)
     counted = documents.sparkSession.read.schema("word string, class long").parquet(path)
-    taken, least = 0, None
+    room, chosen = most, F.lit(False)
     for row in sorted(counted.groupBy("class").count().collect(), reverse=True):
-        taken += row["count"]
-        if taken > most:
+        share = F.pmod(F.xxhash64("word"), F.lit(2**20)) < int(min(1.0, room / row["count"]) * 2**20)
+        chosen = F.when(F.col("class") == row["class"], share).otherwise(F.col("class") > row["class"])
+        room -= row["count"]
+        if room <= 0:
             break
-        least = row["class"]
-    return [row["word"] for row in counted.where(F.col("class") >= least).collect()] if least is not None else []
+    return [row["word"] for row in counted.where(chosen).collect()]
 
 
 def publish_lexicon(spark: SparkSession, words: list[str], definition: str) -> str:
