@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.session import stored
 
 
-def team_strengths(matches: DataFrame, rounds: int = 100, tolerance: float = 1e-10) -> DataFrame:
+def team_strengths(matches: DataFrame, rounds: int = 100, tolerance: float = 1e-8) -> DataFrame:
     """``(team, attack, defence, home_factor)`` that make the goals of all matches most probable.
 
     ``matches`` has ``home_team``, ``away_team``, ``home_goals`` and ``away_goals``. A side's
     goals follow a Poisson distribution around its attack times the other side's defence value,
-    and times one factor for all home sides. Each round sets the attack values, the home factor
-    and the defence values to the best ones for the others. It ends when no defence value moves
-    by more than ``tolerance`` of itself, or after ``rounds``.
+    and times one factor for all home sides. Each round sets the attack and the defence values to
+    the best ones for the others. The home factor, to which both react, moves by secant steps.
+    It ends when nothing moves by more than ``tolerance`` of itself, or after ``rounds``.
 
     Matches are combined for each pair of teams first, so a busy team costs one row per rival.
     """
@@ -39,13 +41,21 @@ def team_strengths(matches: DataFrame, rounds: int = 100, tolerance: float = 1e-
 
     home_goals = pairs.agg(F.sum("home_goals")).first()[0]
     defence, factor = pairs.select(F.col("rival").alias("team"), F.lit(1.0).alias("value")).distinct(), 1.0
+    gap = step = 0.0
     for _ in range(rounds):
         attack = fitted("team", "rival", defence, factor)
         expected = attack.agg(F.sum(F.col("value") * F.col("home"))).first()[0]
-        factor = home_goals / expected if expected else 0.0
+        if expected and home_goals and factor:
+            last, gap = gap, math.log(home_goals / (factor * expected))
+            # How much further than the gap the factor must move, as the values give way to it.
+            stretch = step / (last - gap) if step and last != gap else 1.0
+            step = min(max(stretch, 1.0), 10.0) * gap
+            factor *= math.exp(step)
+        else:
+            factor = 0.0
         before, defence = defence.select("team", F.col("value").alias("before")), fitted("rival", "team", attack, factor)
         moved = F.max(F.abs(F.col("value") - F.col("before")) - tolerance * F.col("before"))
-        if (defence.join(before, "team").agg(moved).first()[0] or 0) <= 0:
+        if (defence.join(before, "team").agg(moved).first()[0] or 0) <= 0 and abs(gap) <= tolerance:
             break
     values = attack.select("team", F.col("value").alias("attack")).join(defence.select("team", F.col("value").alias("defence")), "team")
     return values.withColumn("home_factor", F.lit(factor))
