@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from meridian.operators import topics as topics_module
 from meridian.operators.topics import text_topics
 from meridian.operators.words import texts
 from meridian.plans import messages
@@ -50,3 +51,14 @@ def test_two_subjects_are_told_apart(spark):
     mixed, plain = _check(found.collect(), mixes, written, 2)
     assert mixed == pytest.approx(60 * math.log(1 / 3), rel=0.01) and plain == pytest.approx(60 * math.log(1 / 6))
     assert mixes[20] == [0.5, 0.5]
+
+
+def test_topics_travel_once_for_each_word_of_a_block(spark, monkeypatch):
+    # Made-up texts: 3,000 of them share 30 words, so rounds must not handle a row for each word of each text.
+    written = [(i, " ".join(f"w{(i * k) % 30}" for k in range(1, 20))) for i in range(3000)]
+    sent = []
+    kept = topics_module.stored
+    monkeypatch.setattr(topics_module, "stored", lambda frame, name: sent.append((name, kept(frame, name))) or sent[-1][1])
+    text_topics(spark.createDataFrame(written, "row long, text string"), topics=2, rounds=1)
+    blocks = next(frame for name, frame in sent if name == "block-words")
+    assert blocks.count() <= 30 * spark.sparkContext.defaultParallelism
