@@ -79,6 +79,22 @@ def test_links_of_a_hub_are_spread(spark):
         assert links.heard(values).where("node = 'hub'").count() == 4000
 
 
+def test_later_rounds_of_core_numbers_hear_few_nodes(spark, monkeypatch):
+    # A ring of 100 nodes keeps its values; only the tail loses support, link by link.
+    edges = [(f"r{n}", f"r{(n + 1) % 100}") for n in range(100)] + [("r0", "t0"), ("t0", "t1"), ("t1", "t2"), ("t2", "t3")]
+    heard, asked = neighbours.Links.heard, []
+
+    def recorded(self, values, listeners=None, **how):
+        asked.append(listeners and listeners.count())
+        return heard(self, values, listeners, **how)
+
+    monkeypatch.setattr(neighbours.Links, "heard", recorded)
+    found = dict(map(tuple, neighbours.core_numbers(spark, spark.createDataFrame(edges, SCHEMA)).collect()))
+    assert found == {node: 1 if node[0] == "t" else 2 for edge in edges for node in edge}
+    listened = [count for count in asked if count is not None]
+    assert listened and max(listened) <= 2
+
+
 def test_edge_lists_in_text_files(spark, tmp_path):
     (tmp_path / "edges.txt").write_text("A B\nB C\nC A extra\nA D\nD\n\nE\tF\n")
     found = {tuple(row) for row in friends.cores_of_text(spark, str(tmp_path)).collect()}
