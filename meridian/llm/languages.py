@@ -63,15 +63,7 @@ class LanguageModel:
             return {}
         places, starts = runs(text)
         words = np.add.reduceat(self.logs[places], starts, axis=0) * OVERLAP
-        highest = words.max(axis=1, keepdims=True)
-        likely = np.exp(words - highest)
-        order = np.argsort(-_mixture(likely)[0], kind="stable")
-        chosen, shares, best = order[:1], np.ones(1), np.log(likely[:, order[0]] + 1e-300).sum()
-        for size in range(2, len(order) + 1):
-            found, value = _mixture(likely[:, order[:size]])
-            if value - best <= np.log(len(likely)) * 1.5:
-                break
-            chosen, shares, best = order[:size], found, value
+        chosen, shares = _admitted(words)
         return {self.names[language]: float(share) for language, share in zip(chosen, shares)}
 
     @cached_property
@@ -85,17 +77,32 @@ class LanguageModel:
         return background + KNOWN * ((np.exp(self.logs) * self.logs).sum(axis=0) - background)
 
     def knows(self, text: str | None) -> bool:
-        """Whether at least half of a text's words fit a known language, be it one or several.
+        """Whether known languages, be it one or several, hold at least half of a text's mixture.
 
-        Without any known language, every text with a letter fits.
+        The mixture may also hold an unknown language, which explains a word as well as a
+        known one does at its limit. Without any known language, every text with a letter fits.
         """
         if not text or not has_letter(text):
             return False
         if not self.names:
             return True
         places, starts = runs(text)
-        words = np.add.reduceat(self.logs[places] - self.limits, starts, axis=0)
-        return bool((words.max(axis=1) > 0).mean() >= 0.5)
+        words = np.add.reduceat(self.logs[places] - self.limits, starts, axis=0) * OVERLAP
+        chosen, shares = _admitted(np.column_stack([words, np.zeros(len(words))]))
+        return bool(shares[chosen < len(self.names)].sum() >= 0.5)
+
+
+def _admitted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns admitted to the mixture, and their proportions, from each word's log-likelihoods."""
+    likely = np.exp(words - words.max(axis=1, keepdims=True))
+    order = np.argsort(-_mixture(likely)[0], kind="stable")
+    chosen, shares, best = order[:1], np.ones(1), np.log(likely[:, order[0]] + 1e-300).sum()
+    for size in range(2, len(order) + 1):
+        found, value = _mixture(likely[:, order[:size]])
+        if value - best <= np.log(len(likely)) * 1.5:
+            break
+        chosen, shares, best = order[:size], found, value
+    return chosen, shares
 
 
 def _mixture(likely: np.ndarray) -> tuple[np.ndarray, float]:
