@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -79,6 +80,16 @@ def test_links_of_a_hub_are_spread(spark):
         assert links.heard(values).where("node = 'hub'").count() == 4000
 
 
+def test_sketches_are_never_broadcast(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], SCHEMA)
+    with neighbours.Links(spark, edges) as links:
+        values = links.keep(links.nodes().withColumn("reach", F.lit("same")))
+        for join in ("merge", "shuffle_hash"):
+            plan = links.heard(values, join=join)._jdf.queryExecution().executedPlan().toString()
+            # The list of hubs, joined by sender alone, is the only broadcast table.
+            assert re.search(r"Join \[sender#\d+, bucket", plan) and not re.search(r"BroadcastHashJoin \[sender#\d+, bucket", plan)
+
+
 def test_later_rounds_of_core_numbers_hear_few_nodes(spark, monkeypatch):
     # A ring of 100 nodes keeps its values; only the tail loses support, link by link.
     edges = [(f"r{n}", f"r{(n + 1) % 100}") for n in range(100)] + [("r0", "t0"), ("t0", "t1"), ("t1", "t2"), ("t2", "t3")]
