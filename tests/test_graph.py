@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meridian.operators import graph
 from meridian.sources.edges import parse_edge_lines
@@ -201,3 +202,10 @@ def test_approximate_user_count_is_within_two_percent(spark):
     ends = lines.selectExpr("split(line, ' ', -1) AS t").where("size(t) >= 2").selectExpr("explode(slice(t, 1, 2)) AS id")
     exact = ends.distinct().count()
     assert abs(friends.approx_friend_user_count(spark, data_dir("sf0.01")).first()[0] - exact) <= 0.02 * exact
+
+
+def test_triangles_take_a_row_for_each_edge_not_for_each_wedge(spark):
+    edges = spark.createDataFrame([(a, b) for a in range(30) for b in range(a)], "src long, dst long")
+    found = graph.triangles(graph.upward_links(graph.undirected_edges(edges)))
+    rows, listed = found.agg(F.count("*"), F.sum(F.size("ws"))).first()
+    assert rows <= 30 * 29 / 2 and listed == 30 * 29 * 28 / 6
