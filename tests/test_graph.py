@@ -209,3 +209,14 @@ def test_triangles_take_a_row_for_each_edge_not_for_each_wedge(spark):
     found = graph.triangles(graph.upward_links(graph.undirected_edges(edges)))
     rows, listed = found.agg(F.count("*"), F.sum(F.size("ws"))).first()
     assert rows <= 30 * 29 / 2 and listed == 30 * 29 * 28 / 6
+
+
+def test_jaccard_takes_degrees_from_the_listing_without_more_shuffles(spark):
+    # Without broadcasts, every join of a link with something else shows as a shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        overlap = graph.pair_jaccard(sample_edges(spark))
+        plan = overlap._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") <= 5
