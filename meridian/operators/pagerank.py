@@ -38,13 +38,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from meridian.claims import Claim
-from meridian.session import fresh_dir, path_exists, write_bytes
+from meridian.session import fresh_dir, path_exists, stored, write_bytes
 
 _DONE = "_SUCCESS"
 _FINISHED = "finished"
 # Version of the stored rounds (layout and rule); part of resumable folder
 # names, so state written under another version is never picked up.
 STATE_VERSION = 2
+#: Fewer, larger partitions send less in each round: a vertex gets one sum from each of them.
+ROWS_PER_PARTITION = 4_000_000
 
 
 @dataclass
@@ -66,6 +68,11 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return edges.join(out, "src").withColumn("weight", 1.0 / F.col("_out")).drop("_out")
 
 
+def edge_partitions(n_edges: int, cores: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Enough partitions for every core, and about ``rows_per_partition`` edges in each at most."""
+    return max(cores, -(-n_edges // rows_per_partition))
+
+
 def _round_path(work_dir: str, k: int) -> str:
     return f"{work_dir}/delta/round={k:05d}"
 
@@ -87,7 +94,7 @@ def delta_pagerank(
     max_rounds: int = 1000,
     normalize: bool = False,
     work_dir: str | None = None,
-    rows_per_partition: int = 1_000_000,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> PageRankResult:
     """Run PageRank to convergence.
 
@@ -100,6 +107,7 @@ def delta_pagerank(
     before, starts from the beginning, and so does a run on a graph that another
     application is working on.
     """
+    vertices = stored(vertices.select("id"), "vertices")  # read for the digest and for the first round
     base = f"{work_dir}/{_content(vertices, edges)}" if work_dir else fresh_dir(spark, "pagerank")
     work_dir, claim = _claimed_run(spark, base)
     try:
@@ -165,9 +173,8 @@ def _run_rounds(
     )
     # Known schemas spare every read a footer scan.
     wedges = spark.read.schema(edge_schema).parquet(edges_path)
-    # Enough partitions for every core, and at most about a million edges in each.
     n_edges = wedges.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n_edges // rows_per_partition))
+    parts = edge_partitions(n_edges, spark.sparkContext.defaultParallelism, rows_per_partition)
     # A source with more than half a partition's share of edges is spread over
     # several buckets, so no source fills one task by itself. Hot sources
     # number at most twice the partition count, which bounds the broadcast.

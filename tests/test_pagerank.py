@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators.pagerank import delta_pagerank, edge_weights, normalize_ranks
+from meridian.operators.pagerank import delta_pagerank, edge_partitions, edge_weights, normalize_ranks
 from meridian.session import fresh_dir
 
 
@@ -104,3 +104,9 @@ def test_concurrent_runs_do_not_share_a_folder(spark):
     for run in runs:
         assert {r.id: round(r.pagerank, 6) for r in run.ranks.collect()} == want
         assert run.rounds == 17
+
+
+def test_more_edges_than_cores_hold_do_not_split_the_sums_at_once():
+    # Every partition sends a sum to each vertex that it links to.
+    assert edge_partitions(3_000_000, cores=12) == edge_partitions(33_000_000, cores=12) == 12
+    assert edge_partitions(200_000_000, cores=12) == 50
