@@ -127,6 +127,19 @@ def test_as_listed_equals_mutual_on_symmetric_loop_free_graphs(spark, pairs):
     assert as_dict(graph.mutual_friends_as_listed(df)) == as_dict(graph.mutual_friends(df))
 
 
+def test_pairs_of_a_lister_share_one_list(spark):
+    friends = [f"v{i:03d}" for i in range(200)]
+    df = edges_df(spark, [("hub", v) for v in friends] + [("v000", "hub"), ("v000", "v001"), ("hub", "hub")])
+    lists = graph.listed_mutuals(df)
+    sizes = sorted((r.id, len(r.others), len(r.mutual)) for r in lists.collect())
+    assert sizes == [("hub", 200, 201), ("v000", 1, 2), ("v000", 1, 2)]
+    pairs = graph.listed_pairs(lists)
+    whole = sorted([*friends, "hub"])
+    want = {(*sorted(("hub", v)),): whole for v in [*friends[1:], "hub"]}
+    assert as_dict(pairs) == want | {("hub", "v000"): ["hub", "v001"], ("v000", "v001"): ["hub", "v001"]}
+    assert pairs.where("a = 'hub'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_degrees_and_reciprocity(spark):
     pairs = [("a", "b"), ("b", "a"), ("a", "c"), ("a", "c"), ("c", "c"), ("d", "a")]
     df = edges_df(spark, pairs)
