@@ -233,3 +233,15 @@ def test_jaccard_takes_degrees_from_the_listing_without_more_shuffles(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_tasks_that_build_mutual_lists_grow_in_number_with_the_wedges(spark, monkeypatch):
+    pairs = [(f"v{a}", f"v{b}") for a in range(40) for b in range(a)]
+    df = edges_df(spark, [*pairs, *pairs[:50], ("v1", "v1"), (None, "v2"), ("v2", None)])
+    monkeypatch.setattr(graph, "WEDGES_PER_TASK", 100)
+    # A graph with all links has a wedge for each of its 9,880 triangles.
+    assert graph.triangle_tasks(graph.upward_links(graph.undirected_edges(df))) == 99
+    lists = graph.mutual_friends(df)
+    assert as_dict(lists) == brute_mutual(pairs)
+    assert lists.rdd.getNumPartitions() == 99
+    assert graph.triangle_tasks(spark.createDataFrame([], "u string, up array<string>")) == spark.sparkContext.defaultParallelism
