@@ -93,6 +93,21 @@ def test_window_counts_equal_batch(spark):
     assert counts(got.select(key.alias("k"), "n"), "k") == counts(want.select(key.alias("k"), "n"), "k")
 
 
+def test_only_counts_of_several_batches_are_merged(spark, tmp_path):
+    # These messages are made up for the test; some have no text.
+    at, schema = dt.datetime(2024, 5, 1), "window_start TIMESTAMP, word STRING, n BIGINT"
+    payloads = ['{"text": "a b  a"}', '{"text": "b"}', '{"text": null}', None, "", '{"text": ""}']
+    rows = spark.createDataFrame([(n, at, text) for n, text in enumerate(payloads * 2)], jobs.DEDUP_COLUMNS)
+    assert jobs.current_counts(spark, f"{tmp_path}/out", ["window_start", "word"], schema).count() == 0
+    for times in 1, 2:
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+        jobs.start_window_word_count(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+        found = jobs.current_counts(spark, f"{tmp_path}/out", ["window_start", "word"], schema)
+        assert counts(found) == {"a": 4 * times, "b": 4 * times, "": 4 * times} and found.count() == 3
+        assert ("Exchange" in found._jdf.queryExecution().executedPlan().toString()) == (times == 2)
+
+
 def test_dedup_keeps_earliest(spark):
     got = streams.stream_message_dedup(spark, FOLDER)
     msgs = messages.messages(spark, FOLDER)
