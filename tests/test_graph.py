@@ -245,3 +245,20 @@ def test_tasks_that_build_mutual_lists_grow_in_number_with_the_wedges(spark, mon
     assert as_dict(lists) == brute_mutual(pairs)
     assert lists.rdd.getNumPartitions() == 99
     assert graph.triangle_tasks(spark.createDataFrame([], "u string, up array<string>")) == spark.sparkContext.defaultParallelism
+
+
+def test_counts_are_made_with_numbers_and_named_at_the_end(spark):
+    pairs = [(f"v{a}", f"v{b}") for a in range(12) for b in range(0, a, 2)] + [("07", "7"), ("7", ""), ("", "07"), ("7", "v1"), ("v1", "07")]
+    df = edges_df(spark, [*pairs, *pairs[:9], ("v2", "v1"), ("v3", "v3"), (None, "v2"), ("v2", None)])
+    counts = graph.mutual_friend_counts(df)
+    found = [tuple(row) for row in counts.collect()]
+    assert sorted(found) == sorted((*pair, len(common)) for pair, common in brute_mutual([*pairs, ("v2", "v1")]).items())
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "up:array<struct<v:bigint>>" in plan and "SortMergeJoin [v#" in plan
+
+
+def test_numbers_ascend_with_degree_then_name(spark):
+    numbered, names = graph.numbered_by_degree(graph.undirected_edges(edges_df(spark, [("c", "a"), ("c", "b"), ("c", "10"), ("a", "10"), ("9", "b")])))
+    assert [row.name for row in names.orderBy("number").collect()] == ["9", "10", "a", "b", "c"]
+    name = {row.number: row.name for row in names.collect()}
+    assert {frozenset((name[row.a], name[row.b])) for row in numbered.collect()} == {frozenset(x) for x in ("ca", "cb", ("c", "10"), ("a", "10"), "9b")}
