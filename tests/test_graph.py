@@ -262,3 +262,11 @@ def test_numbers_ascend_with_degree_then_name(spark):
     assert [row.name for row in names.orderBy("number").collect()] == ["9", "10", "a", "b", "c"]
     name = {row.number: row.name for row in names.collect()}
     assert {frozenset((name[row.a], name[row.b])) for row in numbered.collect()} == {frozenset(x) for x in ("ca", "cb", ("c", "10"), ("a", "10"), "9b")}
+
+
+def test_tasks_that_build_neighbour_lists_grow_in_number_with_the_links(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 10)
+    pairs = graph.undirected_edges(edges_df(spark, [(f"v{a}", f"v{b}") for a in range(40) for b in range(a)]))
+    assert graph.link_tasks(pairs) == 78
+    assert graph.numbered_by_degree(pairs)[0].rdd.getNumPartitions() == 78
+    assert len(graph.upward_links(pairs).inputFiles()) > 20
